@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import box_scores, game_logs, labels, quality, ratings
+from courtside.operators import box_scores, game_logs, labels, model, pca, quality, ratings
 from courtside.plans.season import SeasonPlan
 from courtside.sources.tables import Feeds
 
@@ -193,3 +193,51 @@ def team_player_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def player_log_rejects(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     return quality.player_log_rejects(f.player_game_logs, f.season_segments)
+
+
+# Model -------------------------------------------------------------------------------
+def season_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return model.season_holdout(_plan(spark, root).training)
+
+
+def model_features(spark: SparkSession, root: str) -> DataFrame:
+    return model.model_features(_plan(spark, root).training)
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).split_rows.select("PLAYER_NAME", "SEASON_YEAR", "AS", "split")
+
+
+def forest_scores(spark: SparkSession, root: str) -> DataFrame:
+    p = _plan(spark, root)
+    return model.forest_scores(p.forest, p.split_rows)
+
+
+def season_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).predictions
+
+
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return model.classification_metrics(_plan(spark, root).predictions)
+
+
+def prediction_report(spark: SparkSession, root: str) -> DataFrame:
+    return model.prediction_report(_plan(spark, root).predictions)
+
+
+# Principal components ------------------------------------------------------------------
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).z_rows
+
+
+def pca_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _plan(spark, root).pc_scores
+
+
+def pca_loadings(spark: SparkSession, root: str) -> DataFrame:
+    return pca.pca_loadings(spark, _plan(spark, root).components)
+
+
+def pca_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    p = _plan(spark, root)
+    return pca.pca_cohorts(p.pc_scores, p.predictions)

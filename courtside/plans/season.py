@@ -12,7 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import box_scores, features, game_logs, labels, ratings
+from pyspark.ml import PipelineModel
+
+from courtside.operators import box_scores, features, game_logs, labels, model, pca, ratings
 from courtside.sources.tables import Feeds
 
 
@@ -102,3 +104,42 @@ class SeasonPlan:
     @cached_property
     def training(self) -> DataFrame:
         return labels.training_table(self.features, self.selection_labels)
+
+    # Model ------------------------------------------------------------------------
+    held_out_years = model.HELD_OUT_YEARS
+
+    @cached_property
+    def model_rows(self) -> DataFrame:
+        """Model features of every labelled row, with its part ('train' or 'score')."""
+        return model.with_part(model.model_features(self.training), self.held_out_years)
+
+    @cached_property
+    def split_rows(self) -> DataFrame:
+        """Training-part rows with their 'train' or 'test' split."""
+        return model.train_test_split(self.model_rows.where("part = 'train'"))
+
+    @cached_property
+    def score_rows(self) -> DataFrame:
+        return self.model_rows.where("part = 'score'")
+
+    @cached_property
+    def forest(self) -> PipelineModel:
+        """The forest fitted on the 'train' split (runs a Spark job when first used)."""
+        return model.fit_forest(self.split_rows.where("split = 'train'"))
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        return model.season_predictions(self.forest, self.score_rows)
+
+    # Principal components -----------------------------------------------------------
+    @cached_property
+    def z_rows(self) -> DataFrame:
+        return pca.standardize(self.score_rows)
+
+    @cached_property
+    def components(self) -> pca.Components:
+        return pca.fit_components(self.z_rows)
+
+    @cached_property
+    def pc_scores(self) -> DataFrame:
+        return pca.pca_scores(self.z_rows, self.components)
