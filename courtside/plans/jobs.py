@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import box_scores, game_logs, labels, model, pca, quality, ratings
+from courtside.plans import forecast
 from courtside.plans.season import SeasonPlan
+from courtside.session import new_workspace
+from courtside.sources import csv, ingest
 from courtside.sources.tables import Feeds
 
 
@@ -241,3 +244,27 @@ def pca_loadings(spark: SparkSession, root: str) -> DataFrame:
 def pca_cohorts(spark: SparkSession, root: str) -> DataFrame:
     p = _plan(spark, root)
     return pca.pca_cohorts(p.pc_scores, p.predictions)
+
+
+# Files, ingest and the end-to-end forecast ---------------------------------------------
+def game_log_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned game log written as a headed CSV folder and read back."""
+    path = new_workspace(spark, "clean-game-logs-csv")
+    return csv.csv_round_trip(spark, _plan(spark, root).clean_logs, f"{path}/cleaned_game_logs",
+                              csv.CLEAN_GAME_LOGS_SCHEMA)
+
+
+def game_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return ingest.ingest_game_logs(spark, f.game_logs, f.season_segments,
+                                   new_workspace(spark, "game-log-ingest"))
+
+
+def player_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return ingest.ingest_player_logs(spark, f.player_game_logs, f.season_segments,
+                                     new_workspace(spark, "player-log-ingest"))
+
+
+def selection_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.run_selection_forecast(spark, root, new_workspace(spark, "selection-forecast"))
