@@ -16,11 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.markup import EDGE_SPACE
-
+# Every row of a result set as an array of field texts; a body that does not
+# parse lands in _corrupt_record.
 RESULT_SETS_SCHEMA = (
     "resultSets array<struct<name: string, headers: array<string>, "
     "rowSet: array<array<string>>>>, _corrupt_record string")
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# White space allowed around a JSON document.
+_JSON_SPACE = " \t\n\r"
 
 PLAYER_BOX_COLUMNS = ["GAME_ID", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID", "PLAYER_NAME",
                       "COMMENT", "MIN", "POSS", "PACE", "OREB_PCT", "TS_PCT", "USG_PCT", "PIE",
@@ -49,48 +52,84 @@ def _non_empty(arr: Column) -> Column:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Parse every response once; add ``reason`` (null when loadable) and the
-    two result sets as ``players`` and ``teams`` structs of (headers, rowSet)."""
-    body = F.col("body")
-    trimmed = F.regexp_replace(body, EDGE_SPACE, "")
-    parsed = F.from_json(body, RESULT_SETS_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    df = responses.withColumn("_parsed", parsed).withColumn("_trimmed", trimmed)
-    players = _result_set(F.col("_parsed"), "PlayerStats")
-    teams = _result_set(F.col("_parsed"), "TeamStats")
-    is_object = (F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}")
-                 & F.col("_parsed").isNotNull() & F.col("_parsed._corrupt_record").isNull())
-    has_rows = (players.isNotNull() & teams.isNotNull()
-                & _non_empty(players["headers"]) & _non_empty(players["rowSet"])
-                & _non_empty(teams["headers"]) & _non_empty(teams["rowSet"]))
-    reason = (F.when(body.isNull() | (F.col("_trimmed") == ""), F.lit("no_body"))
-              .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
+    """Every response with ``reason`` (null when loadable): 'no_body', 'not_json'
+    or 'no_rows', the first that applies. Bodies are dropped.
+
+    The body is parsed in its own projection and the result sets picked in the
+    next, so the parse runs once per response however often the reason refers
+    to it.
+    """
+    meta = ["response_id", "game_id", "requested_at", "status_code"]
+    parsed = responses.select(*meta, F.trim("body", F.lit(_JSON_SPACE)).alias("_trimmed"),
+                              F.from_json("body", RESULT_SETS_SCHEMA, _PARSE_OPTIONS).alias("_p"))
+    sets = parsed.select(*meta, "_trimmed",
+                         (F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}")
+                          & F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull())
+                         .alias("_object"),
+                         _result_set(F.col("_p"), "PlayerStats").alias("_ps"),
+                         _result_set(F.col("_p"), "TeamStats").alias("_ts"))
+    ps, ts = F.col("_ps"), F.col("_ts")
+    has_rows = (ps.isNotNull() & ts.isNotNull()
+                & _non_empty(ps["headers"]) & _non_empty(ps["rowSet"])
+                & _non_empty(ts["headers"]) & _non_empty(ts["rowSet"]))
+    reason = (F.when(F.col("_trimmed").isNull() | (F.col("_trimmed") == ""), F.lit("no_body"))
+              .when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not_json"))
               .when(~F.coalesce(has_rows, F.lit(False)), F.lit("no_rows")))
-    return (df.select("response_id", "game_id", "requested_at", "status_code",
-                      reason.alias("reason"),
-                      players.alias("players"), teams.alias("teams")))
+    return sets.select(*meta, reason.alias("reason"))
+
+
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """The non-loadable responses with their reason.
+
+    Written as an explode of the (at most one) reason instead of a filter on
+    it: the optimizer would push such a filter below the projections and inline
+    the JSON parse into the condition several times over.
+    """
+    classified = classify_responses(responses)
+    return classified.select(*REJECT_COLUMNS[:-1],
+                             F.explode(F.array_compact(F.array("reason"))).alias("reason"))
 
 
 def box_score_rejects(responses: DataFrame) -> DataFrame:
     """Every response that cannot be loaded, with the first reason that applies."""
-    return classify_responses(responses).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return rejected_responses(responses)
+
+
+def chosen_response_ids(classified: DataFrame) -> DataFrame:
+    """Per game_id, the id of the loadable response with the earliest
+    requested_at (ties by the smallest response_id).
+
+    A hash aggregate over three small columns: non-loadable rows carry a null
+    ordering and are skipped, so no filter is needed, and repeated fetches of
+    one game (even a game fetched on every run) are reduced map-side.
+    """
+    order = F.when(F.col("reason").isNull(), F.struct("requested_at", "response_id"))
+    return (classified.groupBy("game_id")
+            .agg(F.min_by("response_id", order).alias("response_id"))
+            .where(F.col("response_id").isNotNull())
+            .select("response_id"))
 
 
-def loadable_responses(responses: DataFrame) -> DataFrame:
-    return classify_responses(responses).where(F.col("reason").isNull())
+def parse_result_sets(responses: DataFrame) -> DataFrame:
+    """Fully parse the bodies of (already chosen) responses into the two result
+    sets ``players`` and ``teams``."""
+    parsed = F.from_json(F.col("body"), RESULT_SETS_SCHEMA, _PARSE_OPTIONS)
+    return (responses.select("game_id", "response_id", parsed.alias("_p"))
+            .select("game_id", "response_id",
+                    _result_set(F.col("_p"), "PlayerStats").alias("players"),
+                    _result_set(F.col("_p"), "TeamStats").alias("teams")))
 
 
 def first_loadable(responses: DataFrame) -> DataFrame:
-    """Per game_id, the loadable response with the earliest requested_at (ties by
-    the smallest response_id): one row with both result sets.
+    """Per game_id, its first usable response with both result sets parsed.
 
-    A grouped ``min_by`` rather than a window, so repeated fetches of a game are
-    reduced map-side before the shuffle.
+    Only the winning ids are computed over all responses; bodies are joined back
+    by id (AQE broadcasts the id list when it is small) and parsed once more,
+    for the chosen responses only.
     """
-    chosen = F.min_by(F.struct("response_id", "players", "teams"),
-                      F.struct("requested_at", "response_id"))
-    return (loadable_responses(responses).groupBy("game_id").agg(chosen.alias("_c"))
-            .select("game_id", "_c.response_id", "_c.players", "_c.teams"))
+    ids = chosen_response_ids(classify_responses(responses))
+    chosen = responses.join(ids, "response_id", "left_semi")
+    return parse_result_sets(chosen)
 
 
 def _field(headers: Column, row: Column, name: str, kind: str) -> Column:
@@ -154,7 +193,7 @@ def response_fetch_audit(responses: DataFrame) -> DataFrame:
     ok = F.col("reason").isNull()
     return (c.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(ok).alias("loadable"),
+        F.sum(ok.cast("long")).alias("loadable"),
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
         F.min(F.when(ok, F.col("requested_at"))).alias("first_loaded_at"))
@@ -169,7 +208,7 @@ def _request_summary(responses: DataFrame) -> DataFrame:
     return c.groupBy(F.col("game_id").alias("GAME_ID")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max("requested_at").alias("last_requested_at"),
-        F.count_if(F.col("reason").isNull()).alias("_loadable"))
+        F.sum(F.col("reason").isNull().cast("long")).alias("_loadable"))
 
 
 def games_to_fetch(clean_logs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -185,13 +224,12 @@ def games_to_fetch(clean_logs: DataFrame, responses: DataFrame) -> DataFrame:
 
 def box_score_coverage(clean_logs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per season, the share of cleaned games that already have a usable box score."""
-    loaded = (classify_responses(responses).where(F.col("reason").isNull())
-              .select(F.col("game_id").alias("GAME_ID")).distinct()
-              .withColumn("_loaded", F.lit(1)))
-    per_game = clean_logs.select("GAME_ID", "SEASON").join(loaded, "GAME_ID", "left")
+    summary = _request_summary(responses)
+    per_game = clean_logs.select("GAME_ID", "SEASON").join(summary, "GAME_ID", "left")
+    loaded = F.coalesce(F.col("_loadable"), F.lit(0)) > 0
     return (per_game.groupBy("SEASON").agg(
         F.count(F.lit(1)).alias("games"),
-        F.count("_loaded").alias("loaded"))
+        F.sum(loaded.cast("long")).alias("loaded"))
         .select("SEASON", "games", "loaded",
                 (F.col("games") - F.col("loaded")).alias("missing"),
                 (F.col("loaded") / F.col("games")).cast("double").alias("coverage")))

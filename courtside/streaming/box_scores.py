@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators.box_scores import (PLAYER_BOX_COLUMNS, REJECT_COLUMNS, TEAM_BOX_COLUMNS,
-                                            classify_responses, split_chosen)
+                                            chosen_response_ids, classify_responses,
+                                            parse_result_sets, rejected_responses,
+                                            split_chosen)
 from courtside.sources.files import read_parquet_or_empty
 from courtside.sources.tables import BOX_SCORE_RESPONSES
 
@@ -87,40 +89,37 @@ class BoxScoreStore:
         """Load one run or micro-batch of responses as partition ``batch_id``.
 
         ``sinks`` names the sinks to write; leaving one out simulates (or
-        resumes after) a run that stopped between the two sink writes.
+        resumes after) a run that stopped between the two sink writes. The
+        batch's chosen responses are persisted while both sinks are written
+        (a batch is bounded by the run or trigger size).
         """
         batch = int(batch_id)
-        classified = classify_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_responses(responses)
+        self._append_new(rejected_responses(responses),
+                         self.rejects_path, REJECT_SCHEMA, "response_id", batch)
+        chosen = parse_result_sets(
+            responses.join(chosen_response_ids(classified), "response_id", "left_semi")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._append_new(classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
-                             self.rejects_path, REJECT_SCHEMA, "response_id", batch)
-            chosen = self._first_loadable(classified)
             player, team = split_chosen(chosen)
             if "player" in sinks:
                 self._append_new(player, self.player_path, PLAYER_SINK_SCHEMA, "GAME_ID", batch)
             if "team" in sinks:
                 self._append_new(team, self.team_path, TEAM_SINK_SCHEMA, "GAME_ID", batch)
         finally:
-            classified.unpersist()
+            chosen.unpersist()
 
     def reload_all(self, responses: DataFrame) -> None:
         """Replace both sinks and the rejects table with a load of ``responses``."""
         classified = classify_responses(responses)
-        player, team = split_chosen(self._first_loadable(classified))
+        chosen = parse_result_sets(
+            responses.join(chosen_response_ids(classified), "response_id", "left_semi"))
+        player, team = split_chosen(chosen)
         for rows, path in ((player, self.player_path), (team, self.team_path),
-                           (classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
-                            self.rejects_path)):
+                           (rejected_responses(responses), self.rejects_path)):
             (rows.withColumn("batch", F.lit(self.RELOAD_BATCH).cast("long"))
              .write.mode("overwrite").partitionBy("batch").parquet(path))
 
-    @staticmethod
-    def _first_loadable(classified: DataFrame) -> DataFrame:
-        chosen = F.min_by(F.struct("response_id", "players", "teams"),
-                          F.struct("requested_at", "response_id"))
-        return (classified.where(F.col("reason").isNull()).groupBy("game_id")
-                .agg(chosen.alias("_c"))
-                .select("game_id", "_c.response_id", "_c.players", "_c.teams"))
-
     def _append_new(self, rows: DataFrame, path: str, schema: T.StructType, key: str,
                     batch: int) -> None:
         held = self._read(path, schema, exclude_batch=batch).select(key).distinct()
