@@ -2,8 +2,9 @@
 
 Fields holding the delimiter, quotes or line breaks are quoted, quotes are
 doubled, and files are read back with the declared schema (no inference), so
-text keys such as ten-character game ids keep their leading zeros and nulls
-come back as nulls.
+text keys such as ten-character game ids keep their leading zeros. Nulls are
+written as the marker ``\\N`` and empty text as ``""``, so both come back as
+they went in.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ CLEAN_GAME_LOGS_SCHEMA = T.StructType([
     T.StructField("TEAM_ABBREVIATION", T.StringType()), T.StructField("GAME_DATE", T.DateType()),
     T.StructField("SEASON", T.StringType()), T.StructField("log_seq", T.LongType())])
 
+NULL_MARKER = "\\N"
+
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
+            "nullValue": NULL_MARKER,
             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from courtside.operators import box_scores_sql as bsql
 from courtside.operators import game_logs_sql as gsql
+from courtside.operators import quality_sql as qsql
 from courtside.operators import ratings_sql as rsql
 from courtside.plans import jobs
 
@@ -40,10 +41,20 @@ CASES = {
     "rating_summary": rsql.RATING_SUMMARY_SQL,
     "player_season_rates": rsql.PLAYER_SEASON_RATES_SQL,
     "feature_table": rsql.FEATURE_TABLE_SQL,
+    "game_log_quality_report": qsql.GAME_LOG_QUALITY_REPORT_SQL,
+    "player_log_quality_report": qsql.PLAYER_LOG_QUALITY_REPORT_SQL,
+    "stat_corrections": qsql.STAT_CORRECTIONS_SQL,
+    "team_player_reconciliation": qsql.TEAM_PLAYER_RECONCILIATION_SQL,
+    "player_log_rejects": qsql.PLAYER_LOG_REJECTS_SQL,
+    "player_log_ingest": qsql.PLAYER_LOG_INGEST_SQL,
+    "game_log_ingest": qsql.GAME_LOG_INGEST_SQL,
+    "namesake_report": qsql.NAMESAKE_REPORT_SQL,
+    "page_fetch_audit": qsql.PAGE_FETCH_AUDIT_SQL,
+    "game_log_csv_roundtrip": gsql.CLEAN_GAME_LOGS_SQL,
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
