@@ -132,9 +132,7 @@ def first_loadable(responses: DataFrame) -> DataFrame:
     return parse_result_sets(chosen)
 
 
-def _field(headers: Column, row: Column, name: str, kind: str) -> Column:
-    pos = F.array_position(headers, F.lit(name)).cast("int")
-    raw = F.when(pos > 0, F.try_element_at(row, pos))
+def _typed(raw: Column, kind: str) -> Column:
     if kind == "string":
         return raw
     if kind == "double":
@@ -142,21 +140,28 @@ def _field(headers: Column, row: Column, name: str, kind: str) -> Column:
     if kind == "bigint":
         return F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
     # Minutes arrive as 'm:ss' text; convert to fractional minutes.
-    parts = F.split(raw, ":")
-    return F.when(raw.contains(":"),
-                  F.try_element_at(parts, F.lit(1)).try_cast("double")
-                  + F.try_element_at(parts, F.lit(2)).try_cast("double") / 60.0
-                  ).otherwise(raw.try_cast("double"))
+    minutes = F.substring_index(raw, ":", 1).try_cast("double")
+    seconds = F.substring_index(raw, ":", -1).try_cast("double")
+    return F.when(raw.contains(":"), minutes + seconds / 60.0).otherwise(raw.try_cast("double"))
 
 
 def _split(chosen: DataFrame, which: str, fields, columns) -> DataFrame:
+    """One row per distinct entry of a result set, fields found by header name.
+
+    Three projections: header positions once per response, the raw field texts
+    once per row, then the typed values, so no lookup is repeated per cast.
+    """
     rows = chosen.select(
         "response_id",
-        F.col(f"{which}.headers").alias("_headers"),
+        *[F.array_position(F.col(f"{which}.headers"), F.lit(name)).cast("int").alias(f"_at_{name}")
+          for name, _ in fields],
         F.explode(F.array_distinct(F.col(f"{which}.rowSet"))).alias("_row"))
-    h, r = F.col("_headers"), F.col("_row")
-    return rows.select(*[_field(h, r, name, kind).alias(name) for name, kind in fields],
-                       "response_id").select(*columns)
+    raw = rows.select(
+        "response_id",
+        *[F.when(F.col(f"_at_{name}") > 0, F.try_element_at(F.col("_row"), F.col(f"_at_{name}")))
+          .alias(name) for name, _ in fields])
+    return raw.select(*[_typed(F.col(name), kind).alias(name) for name, kind in fields],
+                      "response_id").select(*columns)
 
 
 def player_box_scores(responses: DataFrame) -> DataFrame:

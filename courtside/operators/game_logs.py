@@ -54,17 +54,31 @@ def clean_game_logs(game_logs: DataFrame, years: tuple[int, int] = CLEAN_YEARS,
                     "SEASON", "log_seq"))
 
 
-def game_log_upsert(game_logs: DataFrame) -> DataFrame:
-    """Current team game log: one row per (TEAM_ID, padded GAME_ID), latest pull wins."""
-    return current_lines(game_logs.select(*GAME_LOG_UPSERT_COLUMNS), "TEAM_ID") \
-        .select(*GAME_LOG_UPSERT_COLUMNS)
+def _keep(columns: list[str], wanted: list[str] | None, entity: str) -> list[str]:
+    """The columns a caller needs, in table order, always with the merge keys."""
+    if wanted is None:
+        return columns
+    must = {entity, "GAME_ID", "ingested_at", "log_seq"}
+    return [c for c in columns if c in must or c in wanted]
 
 
-def player_log_upsert(player_game_logs: DataFrame) -> DataFrame:
+def game_log_upsert(game_logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current team game log: one row per (TEAM_ID, padded GAME_ID), latest pull wins.
+
+    ``columns`` limits the carried columns (keys are always kept); the row struct
+    a merge carries is opaque to column pruning, so callers that need a few
+    columns should name them and the scan reads only those.
+    """
+    cols = _keep(GAME_LOG_UPSERT_COLUMNS, columns, "TEAM_ID")
+    return current_lines(game_logs.select(*cols), "TEAM_ID").select(*cols)
+
+
+def player_log_upsert(player_game_logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current player game log: one row per (PLAYER_ID, padded GAME_ID); a later
-    pull's scorer correction replaces the earlier line."""
-    return current_lines(player_game_logs.select(*PLAYER_LOG_UPSERT_COLUMNS), "PLAYER_ID") \
-        .select(*PLAYER_LOG_UPSERT_COLUMNS)
+    pull's scorer correction replaces the earlier line. ``columns`` as in
+    :func:`game_log_upsert`."""
+    cols = _keep(PLAYER_LOG_UPSERT_COLUMNS, columns, "PLAYER_ID")
+    return current_lines(player_game_logs.select(*cols), "PLAYER_ID").select(*cols)
 
 
 def _pre_break(rows: DataFrame, season_segments: DataFrame) -> DataFrame:
@@ -93,7 +107,8 @@ def team_segment_totals(game_logs: DataFrame, season_segments: DataFrame) -> Dat
     Both sides of every played game count for their own team; unplayed games
     (WL null) and undated rows do not count.
     """
-    rows = game_log_upsert(game_logs).where(F.col("WL").isNotNull() & F.col("GAME_DATE").isNotNull())
+    rows = (game_log_upsert(game_logs, ["SEASON", "GAME_DATE", "WL", "MIN"] + TOTAL_COLUMNS)
+            .where(F.col("WL").isNotNull() & F.col("GAME_DATE").isNotNull()))
     kept = _pre_break(rows, season_segments)
     return (kept.groupBy("TEAM_ID", "SEASON").agg(*_sums())
             .select("TEAM_ID", "SEASON", "GP", "MIN", *TOTAL_COLUMNS))
@@ -106,7 +121,9 @@ def player_segment_totals(player_game_logs: DataFrame, season_segments: DataFram
     then greatest GAME_ID), so a player traded at the deadline belongs to the
     last team played for.
     """
-    lines = player_log_upsert(player_game_logs).where(F.col("GAME_DATE").isNotNull())
+    lines = (player_log_upsert(player_game_logs, ["SEASON", "GAME_DATE", "PLAYER_NAME", "TEAM_ID",
+                                                  "TEAM_ABBREVIATION", "MIN"] + TOTAL_COLUMNS)
+             .where(F.col("GAME_DATE").isNotNull()))
     kept = _pre_break(lines, season_segments)
     last_team = F.max_by(
         F.struct(F.regexp_replace("PLAYER_NAME", EDGE_SPACE, "").alias("PLAYER_NAME"),

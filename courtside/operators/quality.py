@@ -140,8 +140,9 @@ def team_player_reconciliation(game_logs: DataFrame, player_game_logs: DataFrame
     """Each played team game of the current log against the sum of its current
     player lines."""
     c = F.col
-    teams = game_log_upsert(game_logs).where(c("WL").isNotNull())
-    players = (player_log_upsert(player_game_logs).groupBy("TEAM_ID", "GAME_ID").agg(
+    teams = game_log_upsert(game_logs, ["SEASON", "WL", "PTS", "REB", "AST"]).where(c("WL").isNotNull())
+    players = (player_log_upsert(player_game_logs, ["TEAM_ID", "PTS", "REB", "AST"])
+               .groupBy("TEAM_ID", "GAME_ID").agg(
         F.count(F.lit(1)).alias("n_players"),
         F.sum("PTS").alias("player_pts"), F.sum("REB").alias("player_reb"),
         F.sum("AST").alias("player_ast")))

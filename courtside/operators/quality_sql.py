@@ -7,7 +7,6 @@ from courtside.operators.game_logs_sql import (GAME_LOG_UPSERT_CTE, PLAYER_LOG_U
                                                iso_date, pad)
 
 _STATS = ", ".join(STATS)
-_ISO_OK = "coalesce({d} IS NOT NULL, false)"
 
 GAME_LOG_QUALITY_REPORT_SQL = f"""
 SELECT SEASON, count(*) AS n_rows, count(DISTINCT {pad('GAME_ID')}) AS games,
@@ -121,3 +120,22 @@ SELECT url, min(event_year) AS event_year, count(*) AS fetches,
        max(fetched_at) FILTER (WHERE status_code = 200 AND html IS NOT NULL) AS last_good_at
 FROM selection_pages GROUP BY url
 """
+
+SEASON_CALENDAR_SQL = f"""
+WITH t AS (SELECT SEASON, count(*) AS n, min({iso_date('GAME_DATE')}) AS first_d,
+                  max({iso_date('GAME_DATE')}) AS last_d
+           FROM game_logs GROUP BY SEASON),
+p AS (SELECT SEASON, count(*) AS n FROM player_game_logs GROUP BY SEASON),
+o AS (SELECT g.SEASON, count(*) AS n FROM game_logs g JOIN season_segments s ON g.SEASON = s.season
+      WHERE {iso_date('g.GAME_DATE')} < s.opening_date OR {iso_date('g.GAME_DATE')} > s.last_game_date
+      GROUP BY g.SEASON)
+SELECT s.season AS SEASON, s.start_year,
+       printf('%d-%02d', s.start_year, (s.start_year + 1) % 100) AS label_from_start_year,
+       s.season = printf('%d-%02d', s.start_year, (s.start_year + 1) % 100) AS label_ok,
+       s.event_year, CAST(substr(s.season, 1, 4) AS INTEGER) + 1 = s.event_year AS event_year_ok,
+       s.opening_date, s.last_pre_break_date, s.last_game_date, s.event_held,
+       coalesce(t.n, 0) AS team_rows, coalesce(p.n, 0) AS player_rows,
+       t.first_d AS first_landed_date, t.last_d AS last_landed_date, coalesce(o.n, 0) AS team_rows_outside
+FROM season_segments s LEFT JOIN t ON t.SEASON = s.season LEFT JOIN p ON p.SEASON = s.season
+LEFT JOIN o ON o.SEASON = s.season
+"""

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import materialize
+
 
 def global_rank(df: DataFrame, rank_col: str, primary: Column, descending: bool,
                 tie_breakers: Sequence[str], buckets: int = 64,
@@ -23,7 +25,8 @@ def global_rank(df: DataFrame, rank_col: str, primary: Column, descending: bool,
     """Add ``rank_col`` = 1..n in the order ``primary`` (descending or ascending,
     nulls last), then ``tie_breakers`` ascending. The order must be total."""
     key = (-primary if descending else primary).cast("double")
-    keyed = df.withColumn("_rank_key", key)
+    # Three passes read the input (quantiles, bucket sizes, ranks): store it once.
+    keyed = materialize(df.withColumn("_rank_key", key))
     probs = [i / buckets for i in range(1, buckets)]
     row = keyed.select(F.percentile_approx("_rank_key", probs, accuracy).alias("q")).first()
     bounds = sorted({float(x) for x in (row.q or []) if x is not None})

@@ -61,6 +61,7 @@ def run_selection_forecast(spark: SparkSession, root: str, out_root: str,
     selection = _stored(spark, labels.selection_labels(
         labels.roster_extract(pages), labels.note_link_extract(pages), feeds.name_aliases),
         f"{out}/selection_labels")
+    write_csv(selection.orderBy("Years", "Player"), f"{out}/selection_labels_csv")
     training = _stored(spark, labels.training_table(feats, selection), f"{out}/training_data")
 
     rows = model.with_part(model.model_features(training), held_out)

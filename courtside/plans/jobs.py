@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import box_scores, game_logs, labels, model, pca, quality, ratings
+from courtside.operators import box_scores, calendar, game_logs, labels, model, pca, quality, ratings
 from courtside.plans import forecast
 from courtside.plans.season import SeasonPlan
 from courtside.session import new_workspace
@@ -268,3 +268,8 @@ def player_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def selection_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.run_selection_forecast(spark, root, new_workspace(spark, "selection-forecast"))
+
+
+def season_calendar(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return calendar.season_calendar(f.season_segments, f.game_logs, f.player_game_logs)

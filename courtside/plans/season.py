@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.ml import PipelineModel
 
 from courtside.operators import box_scores, features, game_logs, labels, model, pca, ratings
+from courtside.session import materialize
 from courtside.sources.tables import Feeds
 
 
@@ -103,7 +104,9 @@ class SeasonPlan:
 
     @cached_property
     def training(self) -> DataFrame:
-        return labels.training_table(self.features, self.selection_labels)
+        """The labelled table. The model jobs read it several times (split, fit,
+        scoring, standardising), so it is stored once in the checkpoint folder."""
+        return materialize(labels.training_table(self.features, self.selection_labels))
 
     # Model ------------------------------------------------------------------------
     held_out_years = model.HELD_OUT_YEARS

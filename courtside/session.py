@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE re-plans joins and shuffle sizes from
 # runtime statistics, and session time is UTC so timestamps never shift.
@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove reliable checkpoint files once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -65,3 +67,16 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from
+    the stored copy.
+
+    Used where several passes read the same intermediate result (quantiles,
+    then bucket sizes, then ranks; a model fit, then scoring). The stored copy
+    also cuts the lineage, so a lost executor re-reads files instead of
+    recomputing from the raw feeds.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

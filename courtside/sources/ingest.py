@@ -64,3 +64,9 @@ def ingest_player_logs(spark: SparkSession, player_game_logs: DataFrame,
     """As :func:`ingest_game_logs`, for player stat lines."""
     checked = player_log_reason(player_game_logs, season_segments)
     return _store(spark, checked, PLAYER_LOG_INGEST_COLUMNS, out_root, "player_game_logs")
+
+
+def read_seasons(spark: SparkSession, path: str, columns: list[str], seasons: list[str]) -> DataFrame:
+    """Stored season-partitioned rows for the given seasons only; the filter on
+    the partition column prunes whole folders before any file is opened."""
+    return spark.read.parquet(path).where(F.col("SEASON").isin(*seasons)).select(*columns)

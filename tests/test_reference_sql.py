@@ -51,6 +51,7 @@ CASES = {
     "namesake_report": qsql.NAMESAKE_REPORT_SQL,
     "page_fetch_audit": qsql.PAGE_FETCH_AUDIT_SQL,
     "game_log_csv_roundtrip": gsql.CLEAN_GAME_LOGS_SQL,
+    "season_calendar": qsql.SEASON_CALENDAR_SQL,
 }
 
 
