@@ -26,7 +26,7 @@ def global_rank(df: DataFrame, rank_col: str, primary: Column, descending: bool,
     nulls last), then ``tie_breakers`` ascending. The order must be total."""
     key = (-primary if descending else primary).cast("double")
     # Three passes read the input (quantiles, bucket sizes, ranks): store it once.
-    keyed = materialize(df.withColumn("_rank_key", key))
+    keyed = materialize(df.withColumn("_rank_key", key), "rank-input")
     probs = [i / buckets for i in range(1, buckets)]
     row = keyed.select(F.percentile_approx("_rank_key", probs, accuracy).alias("q")).first()
     bounds = sorted({float(x) for x in (row.q or []) if x is not None})

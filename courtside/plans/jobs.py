@@ -225,7 +225,10 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_report(spark: SparkSession, root: str) -> DataFrame:
-    return model.prediction_report(_plan(spark, root).predictions)
+    """The held-out season's report, written as a headed CSV file and read back."""
+    path = f"{new_workspace(spark, 'prediction-report')}/prediction_report"
+    csv.write_csv(model.prediction_report(_plan(spark, root).predictions), path, single_file=True)
+    return csv.read_csv(spark, path, forecast.REPORT_SCHEMA)
 
 
 # Principal components ------------------------------------------------------------------

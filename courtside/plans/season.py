@@ -72,8 +72,12 @@ class SeasonPlan:
 
     @cached_property
     def player_context(self) -> DataFrame:
-        return ratings.player_context(self.player_totals, self.possessions, self.team_context,
-                                      self.league)
+        """Player, team and league season totals side by side: one row per player
+        season, the input of every rating. Stored once under the checkpoint
+        folder: each rating reads it in two passes (season means, then the
+        formulas), and the stored copy cuts the long lineage to the raw feeds."""
+        return materialize(ratings.player_context(self.player_totals, self.possessions,
+                                                  self.team_context, self.league), "player-context")
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -106,7 +110,8 @@ class SeasonPlan:
     def training(self) -> DataFrame:
         """The labelled table. The model jobs read it several times (split, fit,
         scoring, standardising), so it is stored once in the checkpoint folder."""
-        return materialize(labels.training_table(self.features, self.selection_labels))
+        return materialize(labels.training_table(self.features, self.selection_labels),
+                           "training-table")
 
     # Model ------------------------------------------------------------------------
     held_out_years = model.HELD_OUT_YEARS

@@ -69,14 +69,16 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from
-    the stored copy.
+def materialize(df: DataFrame, purpose: str = "stored") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in a fresh folder under the
+    shared checkpoint root, and continue from the stored table.
 
     Used where several passes read the same intermediate result (quantiles,
-    then bucket sizes, then ranks; a model fit, then scoring). The stored copy
-    also cuts the lineage, so a lost executor re-reads files instead of
-    recomputing from the raw feeds.
+    then bucket sizes, then ranks; season means, then formulas; a model fit,
+    then scoring). Parquet keeps column pruning and size statistics for the
+    readers, and the stored table cuts the lineage, so a lost executor re-reads
+    files instead of recomputing from the raw feeds.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{new_workspace(df.sparkSession, purpose)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -152,3 +152,15 @@ def test_note_links_first_item_only(pages):
     _, notes = _expected(PAGES)
     got = {tuple(r) for r in note_link_extract(pages).collect()}
     assert got == notes == {(1, 2001, "Fay Gunn"), (1, 2001, "Hal & Ivo")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extraction_on_landed_pages(spark, data_dir, folder):
+    import os
+
+    from courtside.sources.tables import read_table
+    pages = read_table(spark, os.path.join(data_dir, folder), "selection_pages")
+    rows = [(r.page_id, r.event_year, r.status_code, r.html) for r in pages.collect()]
+    roster, notes = _expected(rows)
+    assert {tuple(r) for r in roster_extract(pages).collect()} == roster
+    assert {tuple(r) for r in note_link_extract(pages).collect()} == notes
