@@ -24,10 +24,12 @@ SEED = 42
 TRAIN_FRACTION = 0.8
 
 # Forest settings: 100 Gini trees on bootstrap samples, about sqrt(12) features
-# tried per split, grown as deep as MLlib allows.
+# tried per split, grown as deep as MLlib allows. Node ids are cached on the
+# executors and up to 1 GiB of split statistics is gathered per pass, so deep
+# trees take fewer passes over the data.
 FOREST_PARAMS = dict(numTrees=100, impurity="gini", featureSubsetStrategy="sqrt",
                      bootstrap=True, subsamplingRate=1.0, maxDepth=30, maxBins=64,
-                     minInstancesPerNode=1, seed=SEED)
+                     minInstancesPerNode=1, seed=SEED, cacheNodeIds=True, maxMemoryInMB=1024)
 
 _HASH_SPACE = 1 << 30
 
