@@ -34,11 +34,16 @@ FOREST_PARAMS = dict(numTrees=100, impurity="gini", featureSubsetStrategy="sqrt"
 _HASH_SPACE = 1 << 30
 
 
+def with_part(rows: DataFrame, held_out: Iterable[int] = HELD_OUT_YEARS) -> DataFrame:
+    """Add ``part``: 'score' for rows of a held-out event year, else 'train'."""
+    years = [int(y) for y in held_out]
+    return rows.withColumn(
+        "part", F.when(F.col("SEASON_YEAR").isin(*years), F.lit("score")).otherwise(F.lit("train")))
+
+
 def season_holdout(training: DataFrame, held_out: Iterable[int] = HELD_OUT_YEARS) -> DataFrame:
     """Mark each labelled row 'score' (a held-out event year) or 'train'."""
-    years = [int(y) for y in held_out]
-    part = F.when(F.col("SEASON_YEAR").isin(*years), F.lit("score")).otherwise(F.lit("train"))
-    return training.select(*KEY, "AS", part.alias("part"))
+    return with_part(training, held_out).select(*KEY, "AS", "part")
 
 
 def model_features(training: DataFrame) -> DataFrame:
@@ -48,12 +53,6 @@ def model_features(training: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES])
 
 
-def with_part(rows: DataFrame, held_out: Iterable[int] = HELD_OUT_YEARS) -> DataFrame:
-    years = [int(y) for y in held_out]
-    return rows.withColumn(
-        "part", F.when(F.col("SEASON_YEAR").isin(*years), F.lit("score")).otherwise(F.lit("train")))
-
-
 def train_test_split(rows: DataFrame, seed: int = SEED,
                      train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``split``: 'train' with probability ``train_fraction``, else 'test'.
