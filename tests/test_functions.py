@@ -1,8 +1,6 @@
 import datetime
 import unicodedata
 
-from pyspark.sql import functions as F
-
 from courtside.functions.dates import iso_date
 from courtside.functions.ids import pad_game_id
 from courtside.functions.names import LETTER_SPELLINGS, fold_accents, repair_names

@@ -1,6 +1,5 @@
 """Laws that tie the label jobs together on the landed tables."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -7,7 +7,6 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtside.operators import box_scores
 from courtside.operators.game_logs import player_log_upsert
