@@ -3,9 +3,15 @@
 Each micro-batch is first reduced to its latest row per (PLAYER_ID, padded
 GAME_ID) and written as its own ``batch=<id>`` partition of a change table
 (replayed batches overwrite their own partition, so a restart neither loses nor
-doubles rows). The current table is the latest row per key over all stored
+doubles rows). The current table is the latest row per key over the stored
 batches; because "latest" is a max over (ingested_at, log_seq), the result does
 not depend on how rows were batched or in which order batches arrived.
+
+:meth:`LiveLogTable.compact` stores the current table as a snapshot covering
+every batch up to some id and then records that id in a small marker table.
+Readers take the newest recorded snapshot plus only the later batches (a
+partition filter), so reads stop growing with the number of batches. A
+compaction that stops before its marker is written is simply not used.
 """
 
 from __future__ import annotations
@@ -27,18 +33,56 @@ LIVE_LOG_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in LIVE_LOG_CO
                                + [T.StructField("batch", T.LongType())])
 
 
+SNAPSHOT_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in LIVE_LOG_COLUMNS]
+                               + [T.StructField("upto", T.LongType())])
+MARKER_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
+
+
 class LiveLogTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = f"{root.rstrip('/')}/player_log_changes"
+        base = root.rstrip("/")
+        self.path = f"{base}/player_log_changes"
+        self.snapshots = f"{base}/player_log_snapshots"
+        self.markers = f"{base}/player_log_snapshot_markers"
 
     def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
         reduced = current_lines(rows.select(*LIVE_LOG_COLUMNS), "PLAYER_ID")
         reduced.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
 
+    def _last_snapshot(self) -> int | None:
+        row = read_parquet_or_empty(self.spark, self.markers, MARKER_SCHEMA).agg(F.max("upto")).first()
+        return None if row[0] is None else int(row[0])
+
+    def _state(self, top: int | None = None) -> DataFrame:
+        """Latest row per key over the newest snapshot and the batches after it
+        (up to batch ``top`` when given)."""
+        changes = read_parquet_or_empty(self.spark, self.path, LIVE_LOG_SCHEMA)
+        if top is not None:
+            changes = changes.where(F.col("batch") <= top)
+        upto = self._last_snapshot()
+        if upto is None:
+            return current_lines(changes.select(*LIVE_LOG_COLUMNS), "PLAYER_ID")
+        snapshot = (read_parquet_or_empty(self.spark, self.snapshots, SNAPSHOT_SCHEMA)
+                    .where(F.col("upto") == upto).select(*LIVE_LOG_COLUMNS))
+        later = changes.where(F.col("batch") > upto).select(*LIVE_LOG_COLUMNS)
+        return current_lines(snapshot.unionByName(later), "PLAYER_ID")
+
     def current(self) -> DataFrame:
+        return self._state()
+
+    def compact(self) -> int | None:
+        """Store the current table as a snapshot of every batch stored so far and
+        record it; returns the last batch id it covers (None when empty). Run it
+        between stream runs, not while a batch is being written."""
         changes = read_parquet_or_empty(self.spark, self.path, LIVE_LOG_SCHEMA)
-        return current_lines(changes.select(*LIVE_LOG_COLUMNS), "PLAYER_ID")
+        top = changes.agg(F.max("batch")).first()[0]
+        if top is None:
+            return None
+        top = int(top)
+        self._state(top).write.mode("overwrite").parquet(f"{self.snapshots}/upto={top}")
+        self.spark.createDataFrame([(top,)], MARKER_SCHEMA).write.mode("append").parquet(self.markers)
+        return top
 
 
 def run_live_log_stream(spark: SparkSession, landing_path: str, table: LiveLogTable,

@@ -89,8 +89,13 @@ def test_live_log_stream_matches_upsert(spark, small, tmp_path):
     ckpt = str(tmp_path / "ckpt")
     _land(runs[0], str(landing), 0)
     run_live_log_stream(spark, str(landing), table, ckpt)
+    first = _rows(table.current())
+    assert table.compact() is not None
+    assert _rows(table.current()) == first  # a snapshot changes nothing
     _land(runs[2], str(landing), 1)  # a later pull lands before an earlier one
     _land(runs[1], str(landing), 2)
     run_live_log_stream(spark, str(landing), table, ckpt)
-    want = player_log_upsert(logs).select(*table.current().columns)
-    assert _rows(table.current()) == _rows(want)
+    want = _rows(player_log_upsert(logs).select(*table.current().columns))
+    assert _rows(table.current()) == want
+    table.compact()
+    assert _rows(table.current()) == want
