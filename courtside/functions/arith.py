@@ -31,3 +31,20 @@ def square(x) -> Column:
 
 def dbl(x) -> Column:
     return _c(x).cast("double")
+
+
+# Doubles are summed as decimals with 18 fractional digits: decimal addition is
+# exact, so a sum or mean does not depend on the order in which partial
+# aggregates meet, and reruns reproduce the same value to the last bit.
+_EXACT = "decimal(38,18)"
+
+
+def exact_sum(x) -> Column:
+    """Sum of a double column, independent of partitioning and task order."""
+    return F.sum(_c(x).try_cast(_EXACT)).cast("double")
+
+
+def exact_avg(x) -> Column:
+    """Mean of a double column (nulls skipped), independent of partitioning and
+    task order."""
+    return F.avg(_c(x).try_cast(_EXACT)).cast("double")

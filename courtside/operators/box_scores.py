@@ -136,7 +136,8 @@ def _typed(raw: Column, kind: str) -> Column:
     if kind == "string":
         return raw
     if kind == "double":
-        return raw.try_cast("double")
+        # A 'NaN' text is a missing value, not a number.
+        return F.nanvl(raw.try_cast("double"), F.lit(None).cast("double"))
     if kind == "bigint":
         return F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
     # Minutes arrive as 'm:ss' text; convert to fractional minutes.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.arith import exact_avg
+
 FEATURE_TABLE_COLUMNS = ["SEASON", "PLAYER_ID", "PLAYER_NAME", "TEAM_ID", "TEAM_ABBREVIATION",
                          "GP", "MIN", "PTS", "REB", "AST", "STL", "BLK", "TOV", "FG3M",
                          "TS_PCT", "USG_PCT", "PIE", "PER", "WS"]
@@ -14,8 +16,8 @@ def player_season_rates(box_with_season: DataFrame) -> DataFrame:
     """Unweighted per-game means of shooting efficiency, usage and impact per
     player season; games sat out carry nulls and are skipped."""
     return box_with_season.groupBy("SEASON", "PLAYER_ID").agg(
-        F.avg("TS_PCT").alias("TS_PCT"), F.avg("USG_PCT").alias("USG_PCT"),
-        F.avg("PIE").alias("PIE"))
+        exact_avg("TS_PCT").alias("TS_PCT"), exact_avg("USG_PCT").alias("USG_PCT"),
+        exact_avg("PIE").alias("PIE"))
 
 
 def merge_left_wins(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.arith import div, square
+from courtside.functions.arith import div, exact_avg, exact_sum, square
 from courtside.operators.ranking import global_rank
 from courtside.sources.tables import TOTAL_COLUMNS
 
@@ -39,7 +39,7 @@ def team_context(team_box: DataFrame, clean_logs: DataFrame, team_totals: DataFr
     share over the team box scores of the team's cleaned games."""
     rates = (team_box.join(clean_logs.select("GAME_ID", "TEAM_ID", "SEASON"), ["GAME_ID", "TEAM_ID"])
              .groupBy("TEAM_ID", "SEASON")
-             .agg(F.avg("PACE").alias("PACE_TM"), F.avg("OREB_PCT").alias("OREB_PCT_TM")))
+             .agg(exact_avg("PACE").alias("PACE_TM"), exact_avg("OREB_PCT").alias("OREB_PCT_TM")))
     totals = team_totals.select(
         "TEAM_ID", "SEASON",
         *[c(x).alias(f"{x}_TM") for x in ["GP", "MIN"] + TOTAL_COLUMNS])
@@ -50,7 +50,7 @@ def league_constants(team_ctx: DataFrame) -> DataFrame:
     """Per season: league totals over the team seasons with context, and the
     constants both ratings use."""
     lg = team_ctx.groupBy("SEASON").agg(
-        F.avg("PACE_TM").alias("PACE_LG"),
+        exact_avg("PACE_TM").alias("PACE_LG"),
         *[F.sum(f"{x}_TM").cast("long").alias(f"{x}_LG") for x in LEAGUE_SUMS])
     return lg.select(
         "SEASON", "PACE_LG", *[f"{x}_LG" for x in LEAGUE_SUMS],
@@ -67,7 +67,7 @@ def player_possessions(box_with_season: DataFrame) -> DataFrame:
     still get a row, with sums of 0."""
     return box_with_season.groupBy("PLAYER_ID", "SEASON").agg(
         F.coalesce(F.sum("POSS"), F.lit(0)).cast("long").alias("POSS_SUM"),
-        F.coalesce(F.sum("PACE"), F.lit(0.0)).cast("double").alias("PACE_SUM"))
+        F.coalesce(exact_sum("PACE"), F.lit(0.0)).alias("PACE_SUM"))
 
 
 def player_context(player_totals: DataFrame, possessions: DataFrame, team_ctx: DataFrame,
@@ -176,7 +176,7 @@ def with_per(rows: DataFrame) -> DataFrame:
     """
     rated = rows.where(c("MIN") > 0).withColumn("uPER", _uper(rows))
     rated = rated.withColumn("aPER", div("PACE_LG", "PACE_TM") * c("uPER"))
-    means = rated.groupBy("SEASON").agg(F.avg("aPER").alias("_aPER_LG"))
+    means = rated.groupBy("SEASON").agg(exact_avg("aPER").alias("_aPER_LG"))
     return (rated.join(F.broadcast(means), "SEASON")
             .withColumn("PER", div(c("aPER") * 15, "_aPER_LG")).drop("_aPER_LG"))
 
@@ -231,7 +231,7 @@ def rating_summary(team_ctx: DataFrame, ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rated"),
         F.count_if(c("PER").isNull()).alias("null_per"),
         F.count_if(c("WS").isNull()).alias("null_ws"),
-        F.avg("PER").alias("mean_per"),
+        exact_avg("PER").alias("mean_per"),
         F.min("WS").alias("min_ws"),
         F.max("WS").alias("max_ws"))
     both = teams.join(rated, "SEASON", "full")

@@ -73,3 +73,15 @@ def test_repair_names_alias_first(spark):
     got = dict(repair_names(names, "name", aliases).select("name", "repaired_name").collect())
     assert got == {"Moonie Z.": "Nilo Zanhall", "Zeppo": "Xan Jokanović", "moonie Z.": "moonie Z.",
                    "Moonies X": "Moonies X", "Ignác Falard": "Ignac Falard"}
+
+
+def test_clean_game_logs_is_idempotent(spark, data_dir):
+    import os
+
+    from courtside.operators.game_logs import clean_game_logs
+    from courtside.sources.tables import read_table
+    logs = read_table(spark, os.path.join(data_dir, "odd"), "game_logs")
+    once = clean_game_logs(logs)
+    twice = clean_game_logs(once)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert once.count() == once.select("GAME_ID").distinct().count()
