@@ -17,6 +17,11 @@ def _plan(spark: SparkSession, root: str) -> SeasonPlan:
     return SeasonPlan.from_path(spark, root)
 
 
+def _held_out_plan(spark: SparkSession, root: str) -> SeasonPlan:
+    """A plan restricted to the held-out seasons, for jobs that only describe them."""
+    return SeasonPlan.from_path(spark, root, model.HELD_OUT_YEARS)
+
+
 # Game logs -------------------------------------------------------------------
 def clean_game_logs(spark: SparkSession, root: str) -> DataFrame:
     """One row per game (first landed row), ten-character ids, October-February games of 1996-2022."""
@@ -282,23 +287,22 @@ def prediction_report(spark: SparkSession, root: str) -> DataFrame:
 # Principal components ------------------------------------------------------------------
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """The held-out season's features as z-scores."""
-    return _plan(spark, root).z_rows
+    return _held_out_plan(spark, root).z_rows
 
 
 def pca_scores(spark: SparkSession, root: str) -> DataFrame:
     """The held-out season's players on the two leading principal components."""
-    return _plan(spark, root).pc_scores
+    return _held_out_plan(spark, root).pc_scores
 
 
 def pca_loadings(spark: SparkSession, root: str) -> DataFrame:
     """Loadings of the two leading components, ranked, with variance shares."""
-    return pca.pca_loadings(spark, _plan(spark, root).components)
+    return pca.pca_loadings(spark, _held_out_plan(spark, root).components)
 
 
 def pca_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Players in component space with true and predicted selection and cohort."""
-    p = _plan(spark, root)
-    return pca.pca_cohorts(p.pc_scores, p.predictions)
+    return pca.pca_cohorts(_held_out_plan(spark, root).pc_scores, _plan(spark, root).predictions)
 
 
 # Files, ingest and the end-to-end forecast ---------------------------------------------

@@ -11,34 +11,62 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pyspark.ml import PipelineModel
 
+from courtside.functions.seasons import event_year
 from courtside.operators import box_scores, features, game_logs, labels, model, pca, ratings
 from courtside.session import materialize
 from courtside.sources.tables import Feeds
 
 
 class SeasonPlan:
-    def __init__(self, feeds: Feeds):
+    """Every derived table of one folder of landed tables.
+
+    ``event_years`` restricts the plan to the seasons whose mid-season event
+    falls in those years (the held-out season, for the jobs that score or
+    describe it). The restriction is applied where it changes nothing for the
+    kept seasons: after cleaning and de-duplicating (which look at every row),
+    on the per-season totals (Catalyst pushes it below their aggregates) and on
+    the award pages' event year at the scan. Ratings, features and labels are
+    then computed for the kept seasons only.
+    """
+
+    def __init__(self, feeds: Feeds, event_years: tuple[int, ...] | None = None):
         self.feeds = feeds
+        self.event_years = tuple(event_years) if event_years else None
 
     @classmethod
-    def from_path(cls, spark: SparkSession, root: str) -> "SeasonPlan":
-        return cls(Feeds(spark, root))
+    def from_path(cls, spark: SparkSession, root: str,
+                  event_years: tuple[int, ...] | None = None) -> "SeasonPlan":
+        return cls(Feeds(spark, root), event_years)
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        if self.event_years is None:
+            return df
+        return df.where(event_year("SEASON").isin(*self.event_years))
+
+    def _kept_pages(self) -> DataFrame:
+        pages = self.feeds.selection_pages
+        if self.event_years is None:
+            return pages
+        return pages.where(F.col("event_year").isin(*self.event_years))
 
     # Cleaning and season totals -------------------------------------------
     @cached_property
     def clean_logs(self) -> DataFrame:
-        return game_logs.clean_game_logs(self.feeds.game_logs)
+        return self._kept(game_logs.clean_game_logs(self.feeds.game_logs))
 
     @cached_property
     def player_totals(self) -> DataFrame:
-        return game_logs.player_segment_totals(self.feeds.player_game_logs, self.feeds.season_segments)
+        return self._kept(game_logs.player_segment_totals(self.feeds.player_game_logs,
+                                                          self.feeds.season_segments))
 
     @cached_property
     def team_totals(self) -> DataFrame:
-        return game_logs.team_segment_totals(self.feeds.game_logs, self.feeds.season_segments)
+        return self._kept(game_logs.team_segment_totals(self.feeds.game_logs,
+                                                        self.feeds.season_segments))
 
     # Box scores -------------------------------------------------------------
     @cached_property
@@ -96,11 +124,11 @@ class SeasonPlan:
     # Labels ---------------------------------------------------------------------
     @cached_property
     def roster_names(self) -> DataFrame:
-        return labels.roster_extract(self.feeds.selection_pages)
+        return labels.roster_extract(self._kept_pages())
 
     @cached_property
     def note_names(self) -> DataFrame:
-        return labels.note_link_extract(self.feeds.selection_pages)
+        return labels.note_link_extract(self._kept_pages())
 
     @cached_property
     def selection_labels(self) -> DataFrame:

@@ -34,3 +34,11 @@ def test_repeated_and_failed_fetches_add_nothing(spark, plan):
     a = labels.selection_labels(labels.roster_extract(once), labels.note_link_extract(once),
                                 plan.feeds.name_aliases)
     assert sorted(a.collect()) == sorted(plan.selection_labels.collect())
+
+
+def test_held_out_plan_equals_full_plan(spark, small):
+    from courtside.operators.model import HELD_OUT_YEARS
+    full = SeasonPlan.from_path(spark, small)
+    held = SeasonPlan.from_path(spark, small, HELD_OUT_YEARS)
+    assert sorted(held.score_rows.collect()) == sorted(full.score_rows.collect())
+    assert held.training.where("SEASON_YEAR NOT IN (2023)").count() == 0
