@@ -6,8 +6,9 @@ must not count), then elements are cut out in document order. Nested tables or
 lists are not supported; award pages do not use them.
 
 Only decoding character references (``&amp;``, ``&#263;``) needs Python's
-``html.unescape``; it runs as an Arrow-batched pandas UDF on the short name
-strings, and only for strings that contain '&'.
+``html.unescape``; it runs as an Arrow-batched pandas UDF over the short
+extracted name strings (never whole pages), leaving strings without '&' as
+they are.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 @F.pandas_udf(T.StringType())
 def _unescape(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
+    return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
 
 
 def visible_markup(col: Column | str) -> Column:
@@ -68,6 +69,4 @@ def link_texts(col: Column) -> Column:
 
 def clean_text(col: Column) -> Column:
     """Tags removed, character references decoded, surrounding white space trimmed."""
-    stripped = F.regexp_replace(col, TAG, "")
-    decoded = F.when(stripped.contains("&"), _unescape(stripped)).otherwise(stripped)
-    return F.regexp_replace(decoded, EDGE_SPACE, "")
+    return F.regexp_replace(_unescape(F.regexp_replace(col, TAG, "")), EDGE_SPACE, "")

@@ -1,9 +1,10 @@
 """Landed advanced box-score responses: classify, choose, split and audit.
 
 Each landed request carries a JSON body with two result sets, PlayerStats and
-TeamStats, whose rows are arrays aligned with a header list. A body is parsed
-once with ``from_json`` (JVM-side); fields are then looked up by header name, so
-a feed that reorders or adds columns still loads correctly.
+TeamStats, whose rows are arrays aligned with a header list. Bodies are parsed
+with ``from_json`` (JVM-side): every body once to classify it, and the chosen
+response of each game once more to split its rows. Fields are looked up by
+header name, so a feed that reorders or adds columns still loads correctly.
 
 Loadable means: the body is one complete JSON object whose ``resultSets`` has an
 entry named PlayerStats and one named TeamStats, each with non-empty headers

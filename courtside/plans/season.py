@@ -2,8 +2,10 @@
 
 ``SeasonPlan`` wires the operators together once, so a job that needs the
 ratings, the features and the labels shares one logical plan for each table
-instead of rebuilding it. Nothing runs until a result is written or collected;
-Spark's exchange reuse then computes a shared sub-plan once per action.
+instead of rebuilding it. Most tables stay lazy until a result is written or
+collected. Two are stored when first used, because several passes read them:
+the player context (every rating reads it twice) and the labelled training
+table (split, fit, scoring, standardising).
 """
 
 from __future__ import annotations
