@@ -14,6 +14,11 @@ A load with the same id replaces only its own partition and ignores it when
 checking what the sinks hold, so replaying a batch after a failure (as
 Structured Streaming does from its checkpoint) writes the same rows again
 instead of skipping or doubling them.
+
+Inside a batch the sinks are partitioned again by ``game_code``, the first five
+characters of the ten-character game id (league, game type and season). The
+"already held?" check reads only the partitions of the codes present in the
+batch, so a batch of current-season games does not scan past seasons.
 """
 
 from __future__ import annotations
@@ -50,10 +55,17 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType())])
 
 _BATCH = T.StructField("batch", T.LongType())
+_CODE = T.StructField("game_code", T.StringType())
+CODE_WIDTH = 5
+
 
+def _with_batch(schema: T.StructType, coded: bool = True) -> T.StructType:
+    extra = [_BATCH, _CODE] if coded else [_BATCH]
+    return T.StructType(list(schema.fields) + extra)
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [_BATCH])
+
+def game_code(game_id: str = "GAME_ID"):
+    return F.substring(F.col(game_id), 1, CODE_WIDTH)
 
 
 class BoxScoreStore:
@@ -69,8 +81,9 @@ class BoxScoreStore:
         self.rejects_path = f"{self.root}/box_score_rejects"
 
     # Reading ----------------------------------------------------------------------
-    def _read(self, path: str, schema: T.StructType, exclude_batch: int | None = None) -> DataFrame:
-        df = read_parquet_or_empty(self.spark, path, _with_batch(schema))
+    def _read(self, path: str, schema: T.StructType, exclude_batch: int | None = None,
+              coded: bool = True) -> DataFrame:
+        df = read_parquet_or_empty(self.spark, path, _with_batch(schema, coded))
         if exclude_batch is not None:
             df = df.where(F.col("batch") != F.lit(exclude_batch))
         return df
@@ -82,7 +95,7 @@ class BoxScoreStore:
         return self._read(self.team_path, TEAM_SINK_SCHEMA).select(*TEAM_BOX_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return self._read(self.rejects_path, REJECT_SCHEMA).select(*REJECT_COLUMNS)
+        return self._read(self.rejects_path, REJECT_SCHEMA, coded=False).select(*REJECT_COLUMNS)
 
     # Loading ----------------------------------------------------------------------
     def load(self, responses: DataFrame, batch_id: int, sinks: tuple[str, ...] = ("player", "team")) -> None:
@@ -95,8 +108,7 @@ class BoxScoreStore:
         """
         batch = int(batch_id)
         classified = classify_responses(responses)
-        self._append_new(rejected_responses(responses),
-                         self.rejects_path, REJECT_SCHEMA, "response_id", batch)
+        self._append_rejects(rejected_responses(responses), batch)
         chosen = parse_result_sets(
             responses.join(chosen_response_ids(classified), "response_id", "left_semi")
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -115,16 +127,29 @@ class BoxScoreStore:
         chosen = parse_result_sets(
             responses.join(chosen_response_ids(classified), "response_id", "left_semi"))
         player, team = split_chosen(chosen)
-        for rows, path in ((player, self.player_path), (team, self.team_path),
-                           (rejected_responses(responses), self.rejects_path)):
+        for rows, path in ((player, self.player_path), (team, self.team_path)):
             (rows.withColumn("batch", F.lit(self.RELOAD_BATCH).cast("long"))
-             .write.mode("overwrite").partitionBy("batch").parquet(path))
+             .withColumn("game_code", game_code())
+             .write.mode("overwrite").partitionBy("batch", "game_code").parquet(path))
+        (rejected_responses(responses).withColumn("batch", F.lit(self.RELOAD_BATCH).cast("long"))
+         .write.mode("overwrite").partitionBy("batch").parquet(self.rejects_path))
+
+    def _append_rejects(self, rows: DataFrame, batch: int) -> None:
+        held = self._read(self.rejects_path, REJECT_SCHEMA, exclude_batch=batch,
+                          coded=False).select("response_id").distinct()
+        new = rows.join(held, "response_id", "left_anti").select(*REJECT_SCHEMA.fieldNames())
+        new.write.mode("overwrite").parquet(f"{self.rejects_path}/batch={batch}")
 
     def _append_new(self, rows: DataFrame, path: str, schema: T.StructType, key: str,
                     batch: int) -> None:
-        held = self._read(path, schema, exclude_batch=batch).select(key).distinct()
-        new = rows.join(held, key, "left_anti").select(*schema.fieldNames())
-        new.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+        rows = rows.withColumn("game_code", game_code(key))
+        # The game codes of one batch are few (a code is a league, game type and
+        # season), so they are gathered to prune the sink read to their folders.
+        codes = [r[0] for r in rows.select("game_code").distinct().collect()]
+        held = (self._read(path, schema, exclude_batch=batch)
+                .where(F.col("game_code").isin(*codes)).select(key).distinct())
+        new = rows.join(held, key, "left_anti").select(*schema.fieldNames(), "game_code")
+        new.write.mode("overwrite").partitionBy("game_code").parquet(f"{path}/batch={batch}")
 
 
 def load_in_runs(store: BoxScoreStore, runs: list[DataFrame], first_batch: int = 1) -> None:
