@@ -7,6 +7,7 @@ import pytest
 
 from courtside.operators import box_scores_sql as bsql
 from courtside.operators import game_logs_sql as gsql
+from courtside.operators import labels_sql as lsql
 from courtside.operators import quality_sql as qsql
 from courtside.operators import ratings_sql as rsql
 from courtside.plans import jobs
@@ -52,6 +53,7 @@ CASES = {
     "page_fetch_audit": qsql.PAGE_FETCH_AUDIT_SQL,
     "game_log_csv_roundtrip": gsql.CLEAN_GAME_LOGS_SQL,
     "season_calendar": qsql.SEASON_CALENDAR_SQL,
+    "normalize_names": lsql.NORMALIZE_NAMES_SQL,
 }
 
 
