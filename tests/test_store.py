@@ -99,3 +99,14 @@ def test_live_log_stream_matches_upsert(spark, small, tmp_path):
     assert _rows(table.current()) == want
     table.compact()
     assert _rows(table.current()) == want
+
+
+def test_batch_without_usable_responses(spark, responses, tmp_path):
+    store = BoxScoreStore(spark, str(tmp_path / "store"))
+    store.load(responses, 1)
+    before = _rows(store.player_rows())
+    bad = responses.where("body IS NULL")  # only rejects, no game to load
+    store.load(bad, 2)
+    store.load(responses.where("false"), 3)  # an empty run
+    assert _rows(store.player_rows()) == before
+    assert _rows(store.rejects()) == _rows(box_scores.box_score_rejects(responses))
