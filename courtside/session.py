@@ -8,7 +8,7 @@ executor can recompute from stored files instead of a long lineage.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -49,8 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored intermediate tables and stream checkpoints.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one. Only when neither is set, as in a local test session,
-    a private folder is created and registered as the checkpoint folder.
+    cluster names one. Only a local session may go without: it gets a private
+    folder. Elsewhere executors could not share such a folder, so a missing
+    setting raises an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -59,17 +60,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:  # a session without a local SparkContext
             root = None
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share "
+                             f"(master is {master or 'unknown'})")
         root = tempfile.mkdtemp(prefix="courtside-")
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, unique path under the checkpoint root for one run; Spark's
+    writers create the folder on whatever file system it lies."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, purpose: str = "stored") -> DataFrame:
