@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.llm import decontaminate, exact_dedup, mixing, near_dedup, url_rules
+from courtside.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, quality, token_counts, url_rules
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -41,3 +41,18 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near duplicates, on shingles of two words."""
     return near_dedup.near_duplicate_groups(table(spark, root, "documents"), shingle_words=2)
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words and tokens."""
+    return token_counts.count_tokens(table(spark, root, "documents"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's predicted language."""
+    return language_id.identify_languages(table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of good quality."""
+    return quality.score_quality(table(spark, root, "documents"), table(spark, root, "labels"))

@@ -13,7 +13,7 @@ class WordHashes(dict):
     """64-bit hash of each word; words seen before are looked up."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:  # bounds the memory of a long-running task
+        if len(self) > 500_000:  # bounds the memory of a long-running task
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
