@@ -7,8 +7,10 @@ Each function takes a session and the folder of landed tables (``documents``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, quality, token_counts, url_rules
+from courtside.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, quality, token_counts, url_rules, warc
+from courtside.session import new_workspace
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -56,3 +58,14 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of good quality."""
     return quality.score_quality(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archives every page, reads the archives back and describes each record."""
+    path = new_workspace(spark, "web-archives")
+    pages = table(spark, root, "pages")
+    separator = warc.write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return (warc.read_archives(spark, path, separator)
+            .select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    F.col("refers_to").cast(kind).alias("refers_to")))
