@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, quality, token_counts, url_rules, warc
+from courtside.llm import (decontaminate, exact_dedup, language_id, mixing, near_dedup, quality, substring_dedup,
+                           token_counts, url_rules, warc)
 from courtside.session import new_workspace
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -69,3 +70,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return (warc.read_archives(spark, path, separator)
             .select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                     F.col("refers_to").cast(kind).alias("refers_to")))
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words, those in repeated passages and a digest of the rest."""
+    return (substring_dedup.repeated_passages(table(spark, root, "documents"))
+            .select("doc_id", "n_words", "n_removed", "kept_sha256", "spans"))
