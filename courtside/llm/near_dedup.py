@@ -27,11 +27,11 @@ from courtside.llm.components import connected_components
 from courtside.llm.word_hashes import WordHashes, scramble, utf8, window_hashes
 from courtside.session import materialize
 
-CHUNKS, CHUNK_PLACES = 6, 4
+CHUNKS, CHUNK_PLACES = 8, 5
 PLACES = CHUNKS * CHUNK_PLACES
 # Sets with similarity 0.8 differ in more places than this once in a million pairs.
-MAX_DISTANCE = 15
-LEADERS = 8  # members of a key that meet all others in one round
+MAX_DISTANCE = 19
+LEADERS = 8  # members of a key that meet all others in its second round, then four times as many each round
 GROUP = 128  # texts compared with one leader in one group
 MULTIPLIERS = scramble(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -43,13 +43,13 @@ def shingle_set(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray) -> bytes:
     """One 16-bit value per place, from the shingle that hashes lowest there."""
     lowest = np.full(PLACES, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 50_000):
         part = shingles[None, start:start + 50_000] * MULTIPLIERS[:, None]
         lowest = np.minimum(lowest, part.min(axis=1))
-    return (scramble(lowest) >> np.uint64(48)).astype(np.int32)
+    return (scramble(lowest) >> np.uint64(48)).astype(np.uint16).tobytes()
 
 
 def signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -64,16 +64,21 @@ def signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 places.append(signature(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(places, pa.list_(pa.int32()))], ["doc_id", "text_key", "n_shingles", "set_id", "signature"])
+                 pa.array(places, pa.binary())], ["doc_id", "text_key", "n_shingles", "set_id", "signature"])
     return run
 
 
+def unpacked(signatures: pa.Array) -> np.ndarray:
+    """Signatures as rows of places."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, PLACES)
+
+
 def index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk and each place left out of it, a key of the other places."""
     for batch in batches:
         if not len(batch):
             continue
-        places = np.stack(batch.column(1).to_numpy(zero_copy_only=False)).astype(np.uint64)
+        places = unpacked(batch.column(1)).astype(np.uint64)
         keys = []
         for chunk in range(CHUNKS):
             own = places[:, chunk * CHUNK_PLACES:(chunk + 1) * CHUNK_PLACES]
@@ -120,7 +125,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     signed = materialize(
         docs.select(F.col(id_col).alias("doc_id"), text_key.alias("text_key"), F.col(text_col).alias("text"))
         .mapInArrow(signatures(shingle_words),
-                    f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_key long, n_shingles long, set_id binary, signature array<int>"),
+                    f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_key long, n_shingles long, set_id binary, signature binary"),
         "signatures")
     # Documents with equal sets are one node. The ids are stored and so stay the same.
     nodes = materialize(
@@ -168,8 +173,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 
 def next_leaders(members: DataFrame, components: DataFrame, turn: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """Members of the keys that still join different components, and up to
-    ``LEADERS`` of each key's members as its next leaders; none when all is done."""
+    """Members of the keys that still join different components, and some of each
+    key's members as its next leaders, more in each turn, so that the turns grow
+    with the logarithm of a key's members; none when all is done."""
     placed = (members.join(components, "node", "left")
               .select("key", "node", F.coalesce("component", "node").alias("component")))
     split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -178,18 +184,23 @@ def next_leaders(members: DataFrame, components: DataFrame, turn: int) -> tuple[
     if split.isEmpty():
         return None, None
     left = materialize(placed.join(split, placed["key"] == split["open"], "left_semi"), "open-members")
-    slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS))
+    slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS * 4 ** (turn - 1)))
     leaders = (left.groupBy(F.col("key").alias("led"), slot.alias("slot"))
                .agg(F.min(F.col("node")).alias("leader"), F.min_by("component", "node").alias("leader_component")).drop("slot"))
     return left, materialize(leaders, "key-leaders")
 
 
+def similar_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        differ = (unpacked(batch.column(2)) != unpacked(batch.column(3))).sum(axis=1)
+        yield batch.select([0, 1]).filter(pa.array(differ <= MAX_DISTANCE))
+
+
 def close_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs whose signatures differ in at most ``MAX_DISTANCE`` places."""
     one = nodes.select(F.col("node").alias("a"), F.col("signature").alias("of_a"))
     other = nodes.select(F.col("node").alias("b"), F.col("signature").alias("of_b"))
-    same = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda equal: equal))
-    return pairs.join(one, "a").join(other, "b").where(same >= PLACES - MAX_DISTANCE).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b").mapInArrow(similar_signatures, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
