@@ -96,10 +96,9 @@ def links_to_leader(size: int, percent: int) -> Callable[[pd.DataFrame], pd.Data
     """Compares a group's texts with its leader's, on their full shingle sets."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         hashes, sets = WordHashes(), {}
-        for node, set_id, text in zip(group["node"], group["set_id"], group["text"]):
-            shingles = shingle_set((text or "").encode(), size, hashes)
-            if xxhash.xxh3_128_digest(shingles.tobytes()) == set_id:
-                sets[node] = shingles
+        for node, text in zip(group["node"], group["text"]):
+            if node not in sets:
+                sets[node] = shingle_set(text.encode(), size, hashes)
         leader = group["leader"].iloc[0]
         first, found = sets[leader], []
         for node, other in sets.items():
@@ -139,9 +138,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     members = materialize(keys.join(shared, keys["key"] == shared["shared"]).where("node != first")
                           .select("key", "node", "first"), "key-members")
 
+    # Only documents that share a key can be compared. Their texts are stored once,
+    # so that later rounds don't read and shuffle the whole corpus again.
+    compared = members.select("node").unionAll(shared.select("first")).distinct()
+    own = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("own_key"))
+    texts = materialize(
+        nodes.join(compared, "node", "left_semi").select("node", "text_of", "text_key")
+        .join(own, F.col("text_key").eqNullSafe(F.col("own_key")) & F.col("text_of").eqNullSafe(F.col("doc_id")))
+        .select("node", "text"), "compared-texts")
+
     pairs = members.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     tested = materialize(close_pairs(pairs, nodes), "close-pairs")
-    links = confirmed(tested, nodes, docs, shingle_words, percent, id_col, text_col)
+    links = confirmed(tested, texts, shingle_words, percent)
     components = connected_components(links)
     members, turn = members.select("key", "node"), 0
     while True:
@@ -154,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                  .join(tested, ["a", "b"], "left_anti"))
         more = materialize(close_pairs(pairs, nodes), "close-pairs")
         if not more.isEmpty():
-            found = confirmed(more, nodes, docs, shingle_words, percent, id_col, text_col)
+            found = confirmed(more, texts, shingle_words, percent)
             tested = tested.unionAll(more)
             if not found.isEmpty():
                 links = links.unionAll(found)
@@ -203,8 +211,7 @@ def close_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b").mapInArrow(similar_signatures, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
-              id_col: str, text_col: str) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs that are linked when their full texts are compared.
 
     Each text travels once per leader it meets. A leader's texts are dealt over
@@ -215,11 +222,9 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words
              .select("leader", F.col("b").alias("node"), F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / GROUP)).alias("part")))
     own = counts.select("leader", F.col("leader").alias("node"),
                         F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / GROUP) - 1)).alias("part"))
-    wanted = materialize(dealt.unionAll(own).join(nodes.select("node", "set_id", "text_of", "text_key"), "node"), "texts-to-compare")
-    texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("own_key"))
+    wanted = materialize(dealt.unionAll(own), "texts-to-compare")
     return materialize(
-        wanted.join(texts, F.col("text_key").eqNullSafe(F.col("own_key")) & F.col("text_of").eqNullSafe(F.col("doc_id")))
-        .select("leader", "part", "node", "set_id", "text").groupBy("leader", "part")
+        wanted.join(texts, "node").select("leader", "part", "node", "text").groupBy("leader", "part")
         .applyInPandas(links_to_leader(shingle_words, percent), "a long, b long"), "similar-pairs")
 
 
