@@ -20,8 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMENT = r"(?s)<!--.*?(-->|$)"
-SCRIPT = r"(?is)<script\b[^>]*>.*?(</script\s*>|$)"
+# Whichever opens first ends first: a script may hold "<!--" and a comment "<script".
+HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)"
 TABLE = r"(?is)<table\b.*?</table\s*>"
 THEAD = r"(?is)<thead\b.*?</thead\s*>"
 ROW_START = r"(?i)<tr\b"
@@ -40,7 +40,7 @@ def _unescape(s: pd.Series) -> pd.Series:
 def visible_markup(col: Column | str) -> Column:
     """The page without HTML comments and script elements."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.regexp_replace(c, COMMENT, ""), SCRIPT, "")
+    return F.regexp_replace(c, HIDDEN, "")
 
 
 def tables(col: Column) -> Column:

@@ -26,9 +26,10 @@ LETTER_SPELLINGS = {
 
 
 def _decomposable_letters() -> tuple[str, str]:
-    """Letters whose canonical decomposition is an ASCII letter followed only by
-    combining marks, paired with that base letter (built from the Unicode
-    database, so the table is exact for the installed Unicode version)."""
+    """Letters whose canonical decomposition is an ASCII letter, or one of
+    ``LETTER_SPELLINGS``, followed only by combining marks, paired with that base
+    letter or its one-letter spelling (built from the Unicode database, so the
+    table is exact for the installed Unicode version)."""
     source, target = [], []
     for lo, hi in _LATIN_RANGES:
         for cp in range(lo, hi + 1):
@@ -37,7 +38,9 @@ def _decomposable_letters() -> tuple[str, str]:
             if len(parts) < 2:
                 continue
             base, marks = parts[0], parts[1:]
-            if base.isascii() and base.isalpha() and all(unicodedata.combining(m) for m in marks):
+            if len(LETTER_SPELLINGS.get(base, "")) == 1:
+                base = LETTER_SPELLINGS[base]
+            if (base.isascii() and base.isalpha() or base in LETTER_SPELLINGS) and all(unicodedata.combining(m) for m in marks):
                 source.append(ch)
                 target.append(base)
     return "".join(source), "".join(target)

@@ -157,5 +157,5 @@ def team_player_reconciliation(game_logs: DataFrame, player_game_logs: DataFrame
         c("AST").alias("team_ast"), z("player_ast").alias("player_ast"),
         z("n_players").alias("n_players"))
     same = ((c("team_pts") == c("player_pts")) & (c("team_reb") == c("player_reb"))
-            & (c("team_ast") == c("player_ast")))
+            & (c("team_ast") == c("player_ast")) & (F.col("n_players") > 0))
     return out.withColumn("consistent", F.coalesce(same, F.lit(False)))

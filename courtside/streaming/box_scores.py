@@ -23,6 +23,9 @@ batch, so a batch of current-season games does not scan past seasons.
 
 from __future__ import annotations
 
+import time
+import zlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,8 +155,13 @@ class BoxScoreStore:
         new.write.mode("overwrite").partitionBy("game_code").parquet(f"{path}/batch={batch}")
 
 
-def load_in_runs(store: BoxScoreStore, runs: list[DataFrame], first_batch: int = 1) -> None:
-    """Load a sequence of response runs, one partition per run."""
+def load_in_runs(store: BoxScoreStore, runs: list[DataFrame], first_batch: int | None = None) -> None:
+    """Load a sequence of response runs, one partition per run.
+
+    Batch ids count up from ``first_batch``; by default from the present time in
+    microseconds, so that no earlier load's partition is replaced."""
+    if first_batch is None:
+        first_batch = time.time_ns() // 1000
     for i, run in enumerate(runs):
         store.load(run, first_batch + i)
 
@@ -164,15 +172,18 @@ def run_box_score_stream(spark: SparkSession, landing_path: str, store: BoxScore
 
     Files are read as a stream in landing order, at most
     ``max_files_per_trigger`` per micro-batch; each micro-batch is loaded into
-    the store under its batch id. Progress is committed to ``checkpoint_path``
+    the store under its batch id, counted from a number of its checkpoint's own,
+    so another stream or load of the same store replaces none of its partitions.
+    Progress is committed to ``checkpoint_path``
     after each batch, so a stopped job resumes where it left off; a batch that
     was running when the job stopped is replayed idempotently.
     """
+    first = (1 + zlib.crc32(checkpoint_path.encode())) << 24
     stream = (spark.readStream.schema(BOX_SCORE_RESPONSES)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing_path))
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: store.load(df, batch_id + 1))
+             .foreachBatch(lambda df, batch_id: store.load(df, first + batch_id))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start())

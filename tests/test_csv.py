@@ -1,5 +1,7 @@
 import datetime
 
+from pyspark.sql import types as T
+
 from courtside.sources.csv import CLEAN_GAME_LOGS_SCHEMA, csv_round_trip
 
 
@@ -15,3 +17,9 @@ def test_round_trip_keeps_zeros_nulls_and_odd_text(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
     again = csv_round_trip(spark, back, str(tmp_path / "csv2"), CLEAN_GAME_LOGS_SCHEMA)
     assert sorted(again.collect()) == sorted(df.collect())
+
+
+def test_csv_keeps_white_space_at_the_edges(spark, tmp_path):
+    schema = T.StructType([T.StructField("name", T.StringType())])
+    df = spark.createDataFrame([(" AB ",), ("",), (None,)], schema)
+    assert {r[0] for r in csv_round_trip(spark, df, f"{tmp_path}/t", schema).collect()} == {" AB ", "", None}

@@ -34,10 +34,11 @@ def _python_fold(name: str) -> str:
             out.append(LETTER_SPELLINGS[ch])
             continue
         parts = unicodedata.normalize("NFD", ch)
-        if (len(parts) > 1 and parts[0].isascii() and parts[0].isalpha()
+        base = LETTER_SPELLINGS.get(parts[0], parts[0])
+        if (len(parts) > 1 and base.isascii() and base.isalpha()
                 and all(unicodedata.combining(m) for m in parts[1:])
                 and "LATIN" in unicodedata.name(ch, "")):
-            out.append(parts[0])
+            out.append(base)
         else:
             out.append(ch)
     return "".join(out)
@@ -85,3 +86,8 @@ def test_clean_game_logs_is_idempotent(spark, data_dir):
     twice = clean_game_logs(once)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.count() == once.select("GAME_ID").distinct().count()
+
+
+def test_letters_with_stroke_and_accent_fold(spark):
+    df = spark.createDataFrame([("Ǿ ǿ Ǽ ǽ",)], "name string")
+    assert df.select(fold_accents("name")).first()[0] == "O o AE ae"

@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 
 import pytest
 
+from courtside.functions import markup
 from courtside.operators.labels import note_link_extract, roster_extract
 
 PAGES = [
@@ -164,3 +165,9 @@ def test_extraction_on_landed_pages(spark, data_dir, folder):
     roster, notes = _expected(rows)
     assert {tuple(r) for r in roster_extract(pages).collect()} == roster
     assert {tuple(r) for r in note_link_extract(pages).collect()} == notes
+
+
+def test_script_and_comment_openers_inside_each_other(spark):
+    page = '<script>var a="<!--";</script><p>one</p><!-- <script> --><p>two</p>'
+    df = spark.createDataFrame([(page,)], "html string")
+    assert df.select(markup.visible_markup("html")).first()[0] == "<p>one</p><p>two</p>"

@@ -11,7 +11,7 @@ import pytest
 from courtside.operators import box_scores
 from courtside.operators.game_logs import player_log_upsert
 from courtside.sources.tables import read_table
-from courtside.streaming.box_scores import BoxScoreStore, run_box_score_stream
+from courtside.streaming.box_scores import BoxScoreStore, load_in_runs, run_box_score_stream
 from courtside.streaming.live_logs import LiveLogTable, run_live_log_stream
 
 
@@ -110,3 +110,12 @@ def test_batch_without_usable_responses(spark, responses, tmp_path):
     store.load(responses.where("false"), 3)  # an empty run
     assert _rows(store.player_rows()) == before
     assert _rows(store.rejects()) == _rows(box_scores.box_score_rejects(responses))
+
+
+def test_separate_loads_keep_each_other_s_rows(spark, responses, tmp_path):
+    whole, parts = BoxScoreStore(spark, f"{tmp_path}/whole"), BoxScoreStore(spark, f"{tmp_path}/parts")
+    load_in_runs(whole, [responses])
+    load_in_runs(parts, [responses.where("response_id % 2 = 0")])
+    load_in_runs(parts, [responses.where("response_id % 2 = 1")])
+    games = lambda store: {r[0] for r in store.player_rows().select("GAME_ID").distinct().collect()}
+    assert games(parts) == games(whole)
