@@ -10,19 +10,20 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.word_hashes import utf8
+from courtside.llm.word_hashes import scramble, utf8
 
 UNKNOWN = "und"
 FEATURES = 1 << 16
 RUN_WORDS = 2_000  # longer texts are labelled in runs of this many words
 BATCH_WORDS = 500_000  # words whose probabilities are in memory at a time
+SCORED_WORDS = 50_000  # distinct words whose features are in memory at a time
 PASSAGES_PER_LANGUAGE = 300  # the model's training sample: so many passages
 PASSAGE_WORDS = 150  # of so many words for each language
 SWITCH_WORDS = 25  # training sequences change language after so many words
@@ -38,22 +39,34 @@ class Model:
         self.weights = np.zeros((FEATURES, len(languages)), np.float32)
         self.transitions = np.zeros((len(languages), len(languages)), np.float32)
 
-    def features(self, word: str) -> list[int]:
-        """Indices of a word's features: affixes of up to three characters,
-        n-grams of two and three, and the language whose lexicon lists it."""
-        core = word.lower()
-        marked = f"^{core}$"
-        names = [f"p{core[:n]}" for n in (1, 2, 3)] + [f"s{core[-n:]}" for n in (1, 2, 3)]
-        names += [marked[i:i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
-        names.append(f"lexicon {self.lexicon.get(core, -1)}")
-        return [xxhash.xxh32_intdigest(name) % FEATURES for name in names]
+    def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Indices of the words' features, one word's after another's, and where
+        each word's begin. With marks at both ends of a word, its n-grams of two
+        and three characters include its affixes of one and two; affixes of three
+        and the language whose lexicon lists the word are added."""
+        cores = [word.lower() for word in words]
+        marked = [f"^{core}$" for core in cores]
+        lengths = np.fromiter(map(len, marked), np.int64, len(marked))
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        codes = np.frombuffer(("".join(marked) + "^^").encode("utf-32-le"), np.uint32).astype(np.uint64)
+        width = np.uint64(21)  # bits of a character's code
+        two = codes[:-2] << width | codes[1:-1]
+        three = two << width | codes[2:]
+        found = np.column_stack([two, three])
+        # The n-grams that would run past a word's end make room for its other features.
+        found[ends - 1, 0] = three[np.minimum(starts + 1, ends - 3)] | np.uint64(1 << 63)
+        found[ends - 1, 1] = ~three[np.maximum(ends - 4, starts)]
+        found[ends - 2, 1] = np.fromiter((self.lexicon.get(core, -1) + 1 for core in cores), np.uint64, len(cores))
+        return (scramble(found.ravel()) % np.uint64(FEATURES)).astype(np.int64), 2 * starts
 
     def emissions(self, words: list[str]) -> np.ndarray:
         """Score of each word for each language."""
-        listed = [self.features(word) for word in words]
-        starts = np.cumsum([0, *map(len, listed)])[:-1]
-        flat = np.fromiter((f for own in listed for f in own), np.int64)
-        return np.add.reduceat(self.weights[flat], starts) if len(words) else np.zeros((0, len(self.languages)), np.float32)
+        scores = [np.zeros((0, len(self.languages)), np.float32)]
+        for first in range(0, len(words), SCORED_WORDS):
+            flat, starts = self.features(words[first:first + SCORED_WORDS])
+            scores.append(np.add.reduceat(self.weights[flat], starts))
+        return np.concatenate(scores)
 
 
 def forward_backward(emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
@@ -130,9 +143,8 @@ def fit(passages: list[tuple[str, list[str]]]) -> Model | None:
     gold = np.array([lang for _, lang in text])
     starts = np.arange(0, len(ids), SEQUENCE_WORDS)
     lengths = np.minimum(SEQUENCE_WORDS, len(ids) - starts)
-    listed = [model.features(word) for word in vocabulary]
-    owners = np.repeat(np.arange(len(listed)), [len(own) for own in listed])
-    flat = np.array([f for own in listed for f in own])
+    flat, firsts = model.features(list(vocabulary))
+    owners = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(flat))))
     inside = np.ones(len(ids), bool)
     inside[starts] = False
     follows = np.flatnonzero(inside)
@@ -141,7 +153,6 @@ def fit(passages: list[tuple[str, list[str]]]) -> Model | None:
     # Transition scores in closed form; the words' weights by adaptive gradient steps.
     model.transitions = np.log((pairs + 1) / (pairs + 1).sum(axis=1, keepdims=True)).astype(np.float32)
     history = np.full_like(model.weights, 1e-6)
-    firsts = np.cumsum([0, *map(len, listed)])[:-1]
     for _ in range(EPOCHS):
         by_word = np.add.reduceat(model.weights[flat], firsts)
         error = -forward_backward(by_word[ids], starts, lengths, model.transitions)
@@ -175,13 +186,13 @@ def labeller(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 def label(texts: list[bytes], model: Model | None) -> list[tuple[str, float]]:
     """Language and score of each text; the score is the language's mean
     probability over the words that have a letter."""
-    vocabulary: dict[bytes, int] = defaultdict(lambda: len(vocabulary))
-    ids = [np.fromiter(map(vocabulary.__getitem__, text.split()), np.int64) for text in texts]
-    words = [word.decode() for word in vocabulary]
+    split = [text.split() for text in texts]
+    coded = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
+    words = [word.decode() for word in coded.dictionary.to_pylist()]
     if model is None or not words:
         return [(UNKNOWN, 0.0)] * len(texts)
     lettered = np.array([any(map(str.isalpha, word)) for word in words])
-    flat, sizes = np.concatenate(ids), np.array([len(own) for own in ids])
+    flat, sizes = coded.indices.to_numpy(), np.array([len(own) for own in split])
     ends = np.cumsum(sizes)
     starts = np.concatenate([np.arange(end - n, end, RUN_WORDS) for end, n in zip(ends, sizes)])
     lengths = np.diff(np.append(starts, len(flat)))
