@@ -29,10 +29,6 @@ def square(x) -> Column:
     return c * c
 
 
-def dbl(x) -> Column:
-    return _c(x).cast("double")
-
-
 # Doubles are summed as decimals with 18 fractional digits: decimal addition is
 # exact, so a sum or mean does not depend on the order in which partial
 # aggregates meet, and reruns reproduce the same value to the last bit.
@@ -40,11 +36,15 @@ _EXACT = "decimal(38,18)"
 
 
 def exact_sum(x) -> Column:
-    """Sum of a double column, independent of partitioning and task order."""
-    return F.sum(_c(x).try_cast(_EXACT)).cast("double")
+    """Sum of a double column, independent of partitioning and task order.
+    Values too large for the decimal type are added as doubles."""
+    exact = _c(x).try_cast(_EXACT)
+    rest = F.sum(F.when(exact.isNull(), _c(x).cast("double")))
+    total = F.sum(exact).cast("double")
+    return F.coalesce(total + rest, total, rest)
 
 
 def exact_avg(x) -> Column:
     """Mean of a double column (nulls skipped), independent of partitioning and
     task order."""
-    return F.avg(_c(x).try_cast(_EXACT)).cast("double")
+    return F.try_divide(exact_sum(x), F.count(_c(x)))

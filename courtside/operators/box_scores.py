@@ -23,6 +23,9 @@ RESULT_SETS_SCHEMA = (
     "resultSets array<struct<name: string, headers: array<string>, "
     "rowSet: array<array<string>>>>, _corrupt_record string")
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# A body is one complete JSON value if it makes a two-element array with a number
+# behind it; cut-off bodies and anything after the value break that.
+_WHOLE_OPTIONS = {"allowSingleQuotes": "false"}
 # White space allowed around a JSON document.
 _JSON_SPACE = " \t\n\r"
 
@@ -56,24 +59,24 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """Every response with ``reason`` (null when loadable): 'no_body', 'not_json'
     or 'no_rows', the first that applies. Bodies are dropped.
 
-    The body is parsed in its own projection and the result sets picked in the
-    next, so the parse runs once per response however often the reason refers
-    to it.
+    Whether the body is one JSON object and what its result sets hold are told
+    apart by two parses. Both run in their own projection and are used in the
+    next, so each runs once per response however often the reason refers to it.
     """
     meta = ["response_id", "game_id", "requested_at", "status_code"]
-    parsed = responses.select(*meta, F.trim("body", F.lit(_JSON_SPACE)).alias("_trimmed"),
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit(",0]")), "array<string>", _WHOLE_OPTIONS)
+    parsed = responses.select(*meta, F.col("body").rlike(r"(?U)\A\s*\z").alias("_blank"),
+                              F.ltrim("body", F.lit(_JSON_SPACE)).startswith("{").alias("_braced"),
+                              F.size(whole).alias("_values"),
                               F.from_json("body", RESULT_SETS_SCHEMA, _PARSE_OPTIONS).alias("_p"))
-    sets = parsed.select(*meta, "_trimmed",
-                         (F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}")
-                          & F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull())
-                         .alias("_object"),
+    sets = parsed.select(*meta, "_blank", (F.col("_braced") & (F.col("_values") == 2)).alias("_object"),
                          _result_set(F.col("_p"), "PlayerStats").alias("_ps"),
                          _result_set(F.col("_p"), "TeamStats").alias("_ts"))
     ps, ts = F.col("_ps"), F.col("_ts")
     has_rows = (ps.isNotNull() & ts.isNotNull()
                 & _non_empty(ps["headers"]) & _non_empty(ps["rowSet"])
                 & _non_empty(ts["headers"]) & _non_empty(ts["rowSet"]))
-    reason = (F.when(F.col("_trimmed").isNull() | (F.col("_trimmed") == ""), F.lit("no_body"))
+    reason = (F.when(F.coalesce("_blank", F.lit(True)), F.lit("no_body"))
               .when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not_json"))
               .when(~F.coalesce(has_rows, F.lit(False)), F.lit("no_rows")))
     return sets.select(*meta, reason.alias("reason"))

@@ -24,7 +24,6 @@ batch, so a batch of current-season games does not scan past seasons.
 from __future__ import annotations
 
 import time
-import zlib
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,7 @@ from courtside.operators.box_scores import (PLAYER_BOX_COLUMNS, REJECT_COLUMNS,
                                             split_chosen)
 from courtside.sources.files import read_parquet_or_empty
 from courtside.sources.tables import BOX_SCORE_RESPONSES
+from courtside.streaming.identity import stream_number
 
 PLAYER_SINK_SCHEMA = T.StructType([
     T.StructField("GAME_ID", T.StringType()), T.StructField("TEAM_ID", T.LongType()),
@@ -178,7 +178,7 @@ def run_box_score_stream(spark: SparkSession, landing_path: str, store: BoxScore
     after each batch, so a stopped job resumes where it left off; a batch that
     was running when the job stopped is replayed idempotently.
     """
-    first = (1 + zlib.crc32(checkpoint_path.encode())) << 24
+    first = stream_number(spark, checkpoint_path) << 24
     stream = (spark.readStream.schema(BOX_SCORE_RESPONSES)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing_path))

@@ -1,28 +1,30 @@
 """Live season player log: landed rows as a stream, current line per player and game.
 
 Each micro-batch is first reduced to its latest row per (PLAYER_ID, padded
-GAME_ID) and written as its own ``batch=<id>`` partition of a change table
-(replayed batches overwrite their own partition, so a restart neither loses nor
-doubles rows). The current table is the latest row per key over the stored
-batches; because "latest" is a max over (ingested_at, log_seq), the result does
-not depend on how rows were batched or in which order batches arrived.
-
-:meth:`LiveLogTable.compact` stores the current table as a snapshot covering
-every batch up to some id and then records that id in a small marker table.
+GAME_ID) and written as its own ``stream=<number>/batch=<id>`` partition of a
+change table. A replayed batch overwrites its own partition, and a stream with
+another checkpoint has another number, so no restart loses or doubles rows. The
+current table is the latest row per key over the stored batches; because
+"latest" is a max over (ingested_at, log_seq), the result does not depend on how
+rows were batched or in which order batches arrived.
+
+:meth:`LiveLogTable.compact` stores the current table as a snapshot and then
+records, in a small marker table, up to which batch of each stream it reaches.
 Readers take the newest recorded snapshot plus only the later batches (a
 partition filter), so reads stop growing with the number of batches. A
-compaction that stops before its marker is written is simply not used.
+compaction that stops before its markers are written is simply not used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators.dedupe import current_lines
 from courtside.sources.files import read_parquet_or_empty
 from courtside.sources.tables import PLAYER_GAME_LOGS
+from courtside.streaming.identity import stream_number
 
 LIVE_LOG_COLUMNS = ["PLAYER_ID", "GAME_ID", "log_seq", "SEASON", "PLAYER_NAME", "TEAM_ID",
                     "GAME_DATE", "MIN", "FGM", "FGA", "FG3M", "FTM", "FTA", "OREB", "REB", "AST",
@@ -30,12 +32,18 @@ LIVE_LOG_COLUMNS = ["PLAYER_ID", "GAME_ID", "log_seq", "SEASON", "PLAYER_NAME",
 
 _TYPES = {f.name: f.dataType for f in PLAYER_GAME_LOGS.fields}
 LIVE_LOG_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in LIVE_LOG_COLUMNS]
-                               + [T.StructField("batch", T.LongType())])
+                               + [T.StructField("stream", T.LongType()), T.StructField("batch", T.LongType())])
+SNAPSHOT_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in LIVE_LOG_COLUMNS]
+                               + [T.StructField("snapshot", T.LongType())])
+MARKER_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("snapshot", "stream", "upto")])
 
 
-SNAPSHOT_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in LIVE_LOG_COLUMNS]
-                               + [T.StructField("upto", T.LongType())])
-MARKER_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
+def reached(upto: dict[int, int]) -> Column:
+    """Whether a change row lies in a stream's batches up to the given one."""
+    found = F.lit(False)
+    for stream, batch in upto.items():
+        found = found | ((F.col("stream") == stream) & (F.col("batch") <= batch))
+    return found
 
 
 class LiveLogTable:
@@ -46,61 +54,58 @@ class LiveLogTable:
         self.snapshots = f"{base}/player_log_snapshots"
         self.markers = f"{base}/player_log_snapshot_markers"
 
-    def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert_batch(self, rows: DataFrame, batch_id: int, stream: int = 0) -> None:
+        """Store one batch. A batch with the same id and stream is replaced."""
         reduced = current_lines(rows.select(*LIVE_LOG_COLUMNS), "PLAYER_ID")
-        reduced.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
-
-    def _last_snapshot(self) -> int | None:
-        row = read_parquet_or_empty(self.spark, self.markers, MARKER_SCHEMA).agg(F.max("upto")).first()
-        return None if row[0] is None else int(row[0])
-
-    def _state(self, top: int | None = None) -> DataFrame:
-        """Latest row per key over the newest snapshot and the batches after it
-        (up to batch ``top`` when given)."""
-        changes = read_parquet_or_empty(self.spark, self.path, LIVE_LOG_SCHEMA)
-        if top is not None:
-            changes = changes.where(F.col("batch") <= top)
-        upto = self._last_snapshot()
-        if upto is None:
-            return current_lines(changes.select(*LIVE_LOG_COLUMNS), "PLAYER_ID")
-        snapshot = (read_parquet_or_empty(self.spark, self.snapshots, SNAPSHOT_SCHEMA)
-                    .where(F.col("upto") == upto).select(*LIVE_LOG_COLUMNS))
-        later = changes.where(F.col("batch") > upto).select(*LIVE_LOG_COLUMNS)
-        return current_lines(snapshot.unionByName(later), "PLAYER_ID")
+        reduced.write.mode("overwrite").parquet(f"{self.path}/stream={int(stream)}/batch={int(batch_id)}")
+
+    def _changes(self) -> DataFrame:
+        return read_parquet_or_empty(self.spark, self.path, LIVE_LOG_SCHEMA)
+
+    def _last_snapshot(self) -> tuple[int, dict[int, int]]:
+        """The newest snapshot's number (0 without any) and its last batch of each stream."""
+        markers = read_parquet_or_empty(self.spark, self.markers, MARKER_SCHEMA)
+        number = markers.agg(F.max("snapshot")).first()[0] or 0
+        return number, {r["stream"]: r["upto"] for r in markers.where(F.col("snapshot") == number).collect()}
+
+    def _state(self, changes: DataFrame) -> DataFrame:
+        """Latest row per key over the newest snapshot and those of ``changes`` after it."""
+        number, upto = self._last_snapshot()
+        rows = changes.where(~reached(upto)).select(*LIVE_LOG_COLUMNS)
+        if number:
+            snapshots = read_parquet_or_empty(self.spark, self.snapshots, SNAPSHOT_SCHEMA)
+            rows = rows.unionByName(snapshots.where(F.col("snapshot") == number).select(*LIVE_LOG_COLUMNS))
+        return current_lines(rows, "PLAYER_ID")
 
     def current(self) -> DataFrame:
-        return self._state()
+        return self._state(self._changes())
 
     def compact(self) -> int | None:
         """Store the current table as a snapshot of every batch stored so far and
-        record it; returns the last batch id it covers (None when empty). Run it
-        between stream runs, not while a batch is being written."""
-        changes = read_parquet_or_empty(self.spark, self.path, LIVE_LOG_SCHEMA)
-        top = changes.agg(F.max("batch")).first()[0]
-        if top is None:
+        record it; returns the snapshot's number (None when nothing is stored).
+        Run it between stream runs, not while a batch is being written."""
+        changes = self._changes()
+        upto = {r["stream"]: r["upto"] for r in changes.groupBy("stream").agg(F.max("batch").alias("upto")).collect()}
+        if not upto:
             return None
-        top = int(top)
-        self._state(top).write.mode("overwrite").parquet(f"{self.snapshots}/upto={top}")
-        self.spark.createDataFrame([(top,)], MARKER_SCHEMA).write.mode("append").parquet(self.markers)
-        return top
+        number = self._last_snapshot()[0] + 1
+        self._state(changes.where(reached(upto))).write.mode("overwrite").parquet(f"{self.snapshots}/snapshot={number}")
+        marks = [(number, stream, batch) for stream, batch in upto.items()]
+        self.spark.createDataFrame(marks, MARKER_SCHEMA).write.mode("append").parquet(self.markers)
+        return number
 
 
 def run_live_log_stream(spark: SparkSession, landing_path: str, table: LiveLogTable,
                         checkpoint_path: str, max_files_per_trigger: int = 1) -> None:
     """Upsert every landed player-log file into ``table``, resuming from the
     checkpoint after a stop."""
+    number = stream_number(spark, checkpoint_path)
     stream = (spark.readStream.schema(PLAYER_GAME_LOGS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing_path))
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: table.upsert_batch(df, batch_id))
+             .foreachBatch(lambda df, batch_id: table.upsert_batch(df, batch_id, number))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-
-
-def latest_by_key(rows: DataFrame) -> DataFrame:
-    """The current table computed in one batch pass (the stream's fixed point)."""
-    return current_lines(rows.select(*LIVE_LOG_COLUMNS), "PLAYER_ID").select(
-        *[F.col(c) for c in LIVE_LOG_COLUMNS])

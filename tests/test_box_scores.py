@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.operators import box_scores as b
 
@@ -59,6 +60,17 @@ def test_reasons(responses):
     assert rejects == {k: v for k, v in got.items() if v is not None}
 
 
+@pytest.mark.parametrize("text, reason", [  # made-up bodies at the edge of valid JSON
+    (body("1"), None), (f" \n{body('1')}\t", None),
+    (body("1") + body("1"), "not_json"), (f"{body('1')},{body('1')}", "not_json"), (body("1") + " junk }", "not_json"),
+    (body("1") + "] }", "not_json"), (body("1").replace('"', "'"), "not_json"), (f"[{body('1')}]", "not_json"),
+    ('"{}"', "not_json"), ("{}", "no_rows"), ('{"resultSets": "x"}', "no_rows"), ('{"resultSets": {"a": 1}}', "no_rows"),
+    ('{"resultSets": [1, 2]}', "no_rows"), ("\f", "no_body"), ("\u00a0", "no_body"), ("", "no_body")])
+def test_reason_of_odd_bodies(responses, text, reason):
+    one = responses.limit(1).withColumn("body", F.lit(text))
+    assert [r.reason for r in b.classify_responses(one).collect()] == [reason]
+
+
 def test_split_by_header_name_from_first_usable_response(responses):
     players = {(r.GAME_ID, r.PLAYER_ID): r for r in b.player_box_scores(responses).collect()}
     assert set(players) == {("0020000001", 11), ("0020000001", 12), ("0020000005", 13),

@@ -1,6 +1,7 @@
 import datetime
 import unicodedata
 
+from courtside.functions.arith import exact_avg, exact_sum
 from courtside.functions.dates import iso_date
 from courtside.functions.ids import pad_game_id
 from courtside.functions.names import LETTER_SPELLINGS, fold_accents, repair_names
@@ -91,3 +92,9 @@ def test_clean_game_logs_is_idempotent(spark, data_dir):
 def test_letters_with_stroke_and_accent_fold(spark):
     df = spark.createDataFrame([("Ǿ ǿ Ǽ ǽ",)], "name string")
     assert df.select(fold_accents("name")).first()[0] == "O o AE ae"
+
+
+def test_exact_sums_keep_values_beyond_the_decimal_type(spark):
+    df = spark.createDataFrame([(1, 0.5), (1, 1e25), (1, None), (2, 0.1), (2, 0.2), (3, None)], "k int, x double")
+    got = {r.k: (r.s, r.m) for r in df.groupBy("k").agg(exact_sum("x").alias("s"), exact_avg("x").alias("m")).collect()}
+    assert got == {1: (1e25, 5e24), 2: (0.3, 0.15), 3: (None, None)}

@@ -101,6 +101,19 @@ def test_live_log_stream_matches_upsert(spark, small, tmp_path):
     assert _rows(table.current()) == want
 
 
+def test_live_log_keeps_rows_of_streams_with_new_checkpoints(spark, small, tmp_path):
+    logs = read_table(spark, small, "player_game_logs")
+    table = LiveLogTable(spark, str(tmp_path / "store"))
+    for i, run in enumerate(_runs(logs, "ingested_at", 3)):
+        landing = tmp_path / f"landing-{i}"
+        landing.mkdir()
+        _land(run, str(landing), 0)
+        run_live_log_stream(spark, str(landing), table, str(tmp_path / f"ckpt-{i}"))
+        if i < 2:
+            table.compact()
+    assert _rows(table.current()) == _rows(player_log_upsert(logs).select(*table.current().columns))
+
+
 def test_batch_without_usable_responses(spark, responses, tmp_path):
     store = BoxScoreStore(spark, str(tmp_path / "store"))
     store.load(responses, 1)
