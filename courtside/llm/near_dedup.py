@@ -7,9 +7,11 @@ twice as many places as there are chunks, then some chunk differs in one place a
 most (pigeonhole); so each chunk is indexed once for every place it may have
 wrong, and equal keys bring together all pairs within that distance.
 
-Pairs are confirmed on the full sets. A key that many documents share does not
-give all their pairs: its members meet a few leaders at a time, and only as long
-as they lie in different components.
+Candidates must pass a parity sketch, which proves most pairs below the threshold
+to be so without a look at the texts; the rest are confirmed on the full sets. A
+key that many documents share does not give all their pairs: its members first
+meet one leader. Where they still lie in different components, they are compared
+in blocks, and a block returns only the most similar pairs of each two components.
 """
 
 from __future__ import annotations
@@ -29,9 +31,8 @@ from courtside.session import materialize
 
 CHUNKS, CHUNK_PLACES = 8, 5
 PLACES = CHUNKS * CHUNK_PLACES
-# Sets with similarity 0.8 differ in more places than this once in a million pairs.
-MAX_DISTANCE = 19
-LEADERS = 8  # members of a key that meet all others in its second round, then four times as many each round
+BLOCK = 1000  # members of a key on either side of one comparison in blocks
+MORE_PAIRS = 32  # growth of the pairs that a block may return for each two components
 GROUP = 128  # texts compared with one leader in one group
 MULTIPLIERS = scramble(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -52,19 +53,30 @@ def signature(shingles: np.ndarray) -> bytes:
     return (scramble(lowest) >> np.uint64(48)).astype(np.uint16).tobytes()
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Bits that flip with each shingle that hashes to them, at least two bits a
+    shingle. Where two sketches differ, the sets do; so the number of differing
+    bits is never above the number of shingles that only one set holds."""
+    bits = 64 << max(0, (len(shingles) - 1) // 32).bit_length()
+    flips = np.bincount((scramble(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
 def signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            counts, ids, places = [], [], []
+            counts, ids, places, sketches = [], [], [], []
             for text in utf8(batch.column(2)):
                 shingles = shingle_set(text, size, hashes)
                 counts.append(len(shingles))
                 ids.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 places.append(signature(shingles) if len(shingles) else None)
+                sketches.append(parity_sketch(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(places, pa.binary())], ["doc_id", "text_key", "n_shingles", "set_id", "signature"])
+                 pa.array(places, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "text_key", "n_shingles", "set_id", "signature", "sketch"])
     return run
 
 
@@ -124,13 +136,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     signed = materialize(
         docs.select(F.col(id_col).alias("doc_id"), text_key.alias("text_key"), F.col(text_col).alias("text"))
         .mapInArrow(signatures(shingle_words),
-                    f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_key long, n_shingles long, set_id binary, signature binary"),
+                    f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_key long, n_shingles long, set_id binary, signature binary, sketch binary"),
         "signatures")
     # Documents with equal sets are one node. The ids are stored and so stay the same.
     nodes = materialize(
         signed.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min("doc_id").alias("smallest"), F.min_by("text_key", F.struct("doc_id", "text_key")).alias("text_key"),
-             F.min_by("doc_id", F.struct("doc_id", "text_key")).alias("text_of"), F.first("signature").alias("signature"))
+             F.min_by("doc_id", F.struct("doc_id", "text_key")).alias("text_of"), F.first("signature").alias("signature"),
+             F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id()), "similarity-nodes")
     keys = materialize(nodes.select("node", "signature").mapInArrow(index_keys, "key long, node long"), "index-keys")
     shared = materialize(keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
@@ -148,26 +161,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .select("node", "text"), "compared-texts")
 
     pairs = members.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    tested = materialize(close_pairs(pairs, nodes), "close-pairs")
+    tested = materialize(possible_pairs(pairs, nodes, percent), "possible-pairs")
     links = confirmed(tested, texts, shingle_words, percent)
     components = connected_components(links)
-    members, turn = members.select("key", "node"), 0
+    most = 1
     while True:
-        turn += 1
-        members, leaders = next_leaders(members, components, turn)
-        if members is None:
+        members = open_members(members, components)
+        if members.isEmpty():
             break
-        pairs = (members.join(leaders, members["key"] == leaders["led"]).where("component != leader_component")
-                 .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
-                 .join(tested, ["a", "b"], "left_anti"))
-        more = materialize(close_pairs(pairs, nodes), "close-pairs")
+        found = materialize(pairs_between_components(members, nodes, percent, most), "component-pairs")
+        more = materialize(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "possible-pairs")
         if not more.isEmpty():
-            found = confirmed(more, texts, shingle_words, percent)
             tested = tested.unionAll(more)
-            if not found.isEmpty():
-                links = links.unionAll(found)
-                components = connected_components(links)
-        members = members.join(leaders, (members["key"] == leaders["led"]) & (members["node"] == leaders["leader"]), "left_anti").select("key", "node")
+            links = links.unionAll(confirmed(more, texts, shingle_words, percent))
+            components = connected_components(links)
+        # All possible pairs of the other keys have been compared.
+        unfinished = found.where("cut").select(F.col("key").alias("unfinished")).distinct()
+        members, most = members.join(unfinished, members["key"] == unfinished["unfinished"], "left_semi"), most * MORE_PAIRS
 
     joined = components.join(nodes.select("node", "set_id", "smallest"), "node")
     lowest = materialize(joined.groupBy("component").agg(F.min("smallest").alias("lowest")), "component-ids")
@@ -180,35 +190,108 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
-def next_leaders(members: DataFrame, components: DataFrame, turn: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """Members of the keys that still join different components, and some of each
-    key's members as its next leaders, more in each turn, so that the turns grow
-    with the logarithm of a key's members; none when all is done."""
-    placed = (members.join(components, "node", "left")
+def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members (``key``, ``node``, ``component``) of the keys that still join
+    different components; of keys with the same members, one."""
+    placed = (members.select("key", "node").join(components, "node", "left")
               .select("key", "node", F.coalesce("component", "node").alias("component")))
-    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select(F.col("key").alias("open")))
-    split = materialize(split, "open-keys")
-    if split.isEmpty():
-        return None, None
-    left = materialize(placed.join(split, placed["key"] == split["open"], "left_semi"), "open-members")
-    slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS * 4 ** (turn - 1)))
-    leaders = (left.groupBy(F.col("key").alias("led"), slot.alias("slot"))
-               .agg(F.min(F.col("node")).alias("leader"), F.min_by("component", "node").alias("leader_component")).drop("slot"))
-    return left, materialize(leaders, "key-leaders")
-
-
-def similar_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        differ = (unpacked(batch.column(2)) != unpacked(batch.column(3))).sum(axis=1)
-        yield batch.select([0, 1]).filter(pa.array(differ <= MAX_DISTANCE))
-
-
-def close_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs whose signatures differ in at most ``MAX_DISTANCE`` places."""
-    one = nodes.select(F.col("node").alias("a"), F.col("signature").alias("of_a"))
-    other = nodes.select(F.col("node").alias("b"), F.col("signature").alias("of_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b").mapInArrow(similar_signatures, "a long, b long")
+    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                                       F.bit_xor(F.xxhash64("node")).alias("together"))
+             .where("low < high").groupBy("low", "high", "n", "together").agg(F.min("key").alias("open"))
+             .select("open", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    return materialize(placed.join(split, placed["key"] == split["open"]).select("key", "node", "component", "blocks"), "open-members")
+
+
+def pairs_between_components(members: DataFrame, nodes: DataFrame, percent: int, most: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a key's members that lie in different components and
+    may be similar enough: of each two components, the ``most`` likely ones that a
+    block holds, with ``cut`` where it held more.
+
+    A key's members are dealt over blocks, and every two blocks meet in a group of
+    their own, so no group grows with the key."""
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = (members.withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("key", "node", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return (dealt.join(nodes.select("node", "n_shingles", "sketch"), "node")
+            .groupBy("key", "low", "high").applyInArrow(likely_pairs(percent, most), "key long, a long, b long, cut boolean"))
+
+
+def folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches as if made with fewer bits."""
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, words), axis=1)
+
+
+def fewest_differences(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Differing bits of each sketch of ``one`` against each of ``other``."""
+    words = min(one.shape[-1], other.shape[-1])
+    return np.bitwise_count(folded(one, words)[:, None] ^ folded(other, words)[None]).sum(axis=2, dtype=np.int64)
+
+
+def likely_pairs(percent: int, most: int) -> Callable[[pa.Table], pa.Table]:
+    def best(found: list[np.ndarray]) -> list[np.ndarray]:
+        """The first pairs of each two components; the columns are the lower and the
+        higher component, the share of differences, the pair and ``cut``."""
+        order = np.lexsort(found[4::-1])
+        found = [column[order] for column in found]
+        new = np.r_[True, (found[0][1:] != found[0][:-1]) | (found[1][1:] != found[1][:-1])]
+        start, run = np.flatnonzero(new), np.cumsum(new) - 1
+        found[5] = (np.logical_or.reduceat(found[5], start) | (np.bincount(run) > most))[run]
+        return [column[np.arange(len(run)) - start[run] < most] for column in found]
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, component, size, block = (group[c].to_numpy() for c in ("node", "component", "n_shingles", "block"))
+        across = group["low"][0].as_py() != group["high"][0].as_py()
+        packed = group["sketch"].to_pylist()
+        width = np.array([len(x) // 8 for x in packed])
+        by_width = {w: np.flatnonzero(width == w) for w in np.unique(width)}
+        sketch = {w: np.frombuffer(b"".join([packed[k] for k in at]), np.uint64).reshape(-1, w) for w, at in by_width.items()}
+        found = None
+        for w, rows in by_width.items():
+            for v, columns in by_width.items():
+                if v < w:
+                    continue
+                step = max(1, 2_000_000 // (len(columns) * int(v)))
+                for start in range(0, len(rows), step):
+                    i, j = rows[start:start + step, None], columns[None]
+                    differ = fewest_differences(sketch[w][start:start + step], sketch[v])
+                    fits = may_be_similar(differ, size[i], size[j], percent) & (component[i] != component[j])
+                    if v == w:
+                        fits &= node[i] < node[j]
+                    if across:
+                        fits &= block[i] != block[j]
+                    x, y = np.nonzero(fits)
+                    if len(x):
+                        i, j = i[x, 0], j[0, y]
+                        new = [np.minimum(component[i], component[j]), np.maximum(component[i], component[j]),
+                               differ[x, y] / (size[i] + size[j]), np.minimum(node[i], node[j]), np.maximum(node[i], node[j]),
+                               np.zeros(len(x), bool)]
+                        found = best(new if found is None else [np.concatenate(both) for both in zip(found, new)])
+        a, b, cut = found[3:] if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))
+        return pa.table({"key": pa.array(np.full(len(a), group["key"][0].as_py(), np.int64)), "a": a, "b": b, "cut": cut})
+    return compare
+
+
+def may_be_similar(differ: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes that differ in at least so many shingles can
+    have an intersection of ``percent`` of their union."""
+    differ = np.maximum(differ, np.abs(size - other))
+    return (100 + percent) * differ <= (100 - percent) * (size + other)
+
+
+def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches leave it open that they are similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([fewest_differences(np.frombuffer(one, np.uint64)[None], np.frombuffer(other, np.uint64)[None])[0, 0]
+                               for one, other in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())], np.int64)
+            fits = may_be_similar(differ, batch.column(2).to_numpy(), batch.column(3).to_numpy(), percent)
+            yield batch.select([0, 1]).filter(pa.array(fits))
+
+    one = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("size_a"), F.col("sketch").alias("of_a"))
+    other = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("size_b"), F.col("sketch").alias("of_b"))
+    return (pairs.join(one, "a").join(other, "b").select("a", "b", "size_a", "size_b", "of_a", "of_b")
+            .mapInArrow(run, "a long, b long"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:

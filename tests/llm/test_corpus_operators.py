@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,25 @@ def test_near_duplicates_match_all_pairs(docs, size):
     assert rows(near_dedup.near_duplicate_groups(docs, size)) == want
 
 
+def test_blocks_return_the_likeliest_pairs_between_components():
+    """Every pair that is similar enough is returned, or its components are marked as cut."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**63, 120).astype(np.uint64)
+    sets = [np.unique(np.r_[base[rng.random(120) > i % 9 / 50], rng.integers(0, 2**63, i % 7 * (1 + i % 3)).astype(np.uint64)])
+            for i in range(90)]
+    group = pa.table({"key": [5] * 90, "node": list(range(90)), "component": [i % 4 for i in range(90)],
+                      "n_shingles": [len(s) for s in sets], "block": [i % 2 for i in range(90)], "low": [0] * 90, "high": [1] * 90,
+                      "sketch": [near_dedup.parity_sketch(s) for s in sets]})
+    similar = {(a, b) for b in range(90) for a in range(b) if a % 4 != b % 4 and a % 2 != b % 2
+               and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
+    everything = near_dedup.likely_pairs(80, 10_000)(group).to_pylist()
+    assert similar and similar <= {(r["a"], r["b"]) for r in everything} and not any(r["cut"] for r in everything)
+    few = near_dedup.likely_pairs(80, 2)(group).to_pylist()
+    between = Counter(frozenset((r["a"] % 4, r["b"] % 4)) for r in few)
+    assert set(between.values()) == {2} and all(r["cut"] for r in few)
+    assert set(between) == {frozenset((a % 4, b % 4)) for a, b in similar}
+
+
 def test_repeated_passages_match_window_counts(docs):
     split = [(i, t.split()) for i, t in texts(docs)]
     seen = Counter(tuple(w[k:k + 35]) for _, w in split for k in range(len(w) - 34))
