@@ -139,3 +139,7 @@ SELECT s.season AS SEASON, s.start_year,
 FROM season_segments s LEFT JOIN t ON t.SEASON = s.season LEFT JOIN p ON p.SEASON = s.season
 LEFT JOIN o ON o.SEASON = s.season
 """
+
+SEASON_INGEST_READ_SQL = f"""
+SELECT * FROM ({GAME_LOG_INGEST_SQL}) WHERE CAST(SEASON[1:4] AS INT) BETWEEN 1996 AND 2022
+"""

@@ -1,5 +1,7 @@
 """Named jobs: each takes a session and the folder of landed tables and returns
-the job's result as a DataFrame (nothing is collected)."""
+the job's result as a DataFrame (nothing is collected). Jobs whose result is a
+table for later steps store it under the session's checkpoint folder and return
+the stored rows."""
 
 from __future__ import annotations
 
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.operators import box_scores, calendar, game_logs, labels, model, pca, quality, ratings
 from courtside.plans import forecast
 from courtside.plans.season import SeasonPlan
-from courtside.session import new_workspace
+from courtside.session import materialize, new_workspace
 from courtside.sources import csv, ingest
 from courtside.sources.tables import Feeds
 
@@ -25,7 +27,7 @@ def _held_out_plan(spark: SparkSession, root: str) -> SeasonPlan:
 # Game logs -------------------------------------------------------------------
 def clean_game_logs(spark: SparkSession, root: str) -> DataFrame:
     """One row per game (first landed row), ten-character ids, October-February games of 1996-2022."""
-    return _plan(spark, root).clean_logs
+    return materialize(_plan(spark, root).clean_logs, "clean-game-logs")
 
 
 def game_log_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -40,12 +42,12 @@ def player_log_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def player_segment_totals(spark: SparkSession, root: str) -> DataFrame:
     """Pre-break season totals per player, named for the last team played for."""
-    return _plan(spark, root).player_totals
+    return materialize(_plan(spark, root).player_totals, "player-totals")
 
 
 def team_segment_totals(spark: SparkSession, root: str) -> DataFrame:
     """Pre-break season totals per team over its played games."""
-    return _plan(spark, root).team_totals
+    return materialize(_plan(spark, root).team_totals, "team-totals")
 
 
 # Box scores ------------------------------------------------------------------
@@ -160,7 +162,7 @@ def player_season_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The 19-column player season table of totals, mean rates and ratings."""
-    return _plan(spark, root).features.orderBy("SEASON", "PLAYER_ID")
+    return materialize(_plan(spark, root).features, "feature-table").orderBy("SEASON", "PLAYER_ID")
 
 
 # Labels ------------------------------------------------------------------------
@@ -182,7 +184,7 @@ def normalize_names(spark: SparkSession, root: str) -> DataFrame:
 
 def selection_labels(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (Player, Years) selection labels from the award pages."""
-    return _plan(spark, root).selection_labels
+    return materialize(_plan(spark, root).selection_labels, "selection-labels")
 
 
 def appearance_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +322,14 @@ def game_log_ingest(spark: SparkSession, root: str) -> DataFrame:
                                    new_workspace(spark, "game-log-ingest"))
 
 
+def season_ingest_read(spark: SparkSession, root: str, first_year: int = 1996,
+                       last_year: int = 2022) -> DataFrame:
+    """Stored team game-log rows of a range of seasons, read from their folders only."""
+    f, out = Feeds(spark, root), new_workspace(spark, "season-ingest")
+    stored = ingest.ingest_game_logs(spark, f.game_logs, f.season_segments, out)
+    return ingest.read_seasons(spark, f"{out}/game_logs", stored.schema, first_year, last_year)
+
+
 def player_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Valid player stat lines stored by season; invalid rows quarantined."""
     f = Feeds(spark, root)

@@ -41,16 +41,6 @@ def _store(spark: SparkSession, checked: DataFrame, columns: list[str], out_root
     return spark.read.schema(schema).parquet(f"{out_root}/{name}").select(*columns)
 
 
-def valid_game_logs(game_logs: DataFrame, season_segments: DataFrame) -> DataFrame:
-    return _typed(game_log_reason(game_logs, season_segments).where(F.col("reason").isNull()),
-                  GAME_LOG_INGEST_COLUMNS)
-
-
-def valid_player_logs(player_game_logs: DataFrame, season_segments: DataFrame) -> DataFrame:
-    return _typed(player_log_reason(player_game_logs, season_segments)
-                  .where(F.col("reason").isNull()), PLAYER_LOG_INGEST_COLUMNS)
-
-
 def ingest_game_logs(spark: SparkSession, game_logs: DataFrame, season_segments: DataFrame,
                      out_root: str) -> DataFrame:
     """Store valid team game-log rows under ``out_root``/game_logs (partitioned by
@@ -66,7 +56,11 @@ def ingest_player_logs(spark: SparkSession, player_game_logs: DataFrame,
     return _store(spark, checked, PLAYER_LOG_INGEST_COLUMNS, out_root, "player_game_logs")
 
 
-def read_seasons(spark: SparkSession, path: str, columns: list[str], seasons: list[str]) -> DataFrame:
-    """Stored season-partitioned rows for the given seasons only; the filter on
-    the partition column prunes whole folders before any file is opened."""
-    return spark.read.parquet(path).where(F.col("SEASON").isin(*seasons)).select(*columns)
+def read_seasons(spark: SparkSession, path: str, schema: T.StructType, first_year: int,
+                 last_year: int) -> DataFrame:
+    """Stored rows of the seasons that start in ``first_year`` to ``last_year``.
+
+    The filter on the partition column prunes whole folders before any file is
+    opened. Seasons without rows add none; a range that ends before it starts is empty."""
+    seasons = [f"{year}-{(year + 1) % 100:02d}" for year in range(first_year, last_year + 1)]
+    return spark.read.schema(schema).parquet(path).where(F.col("SEASON").isin(seasons)).select(*schema.names)

@@ -49,6 +49,7 @@ CASES = {
     "player_log_rejects": qsql.PLAYER_LOG_REJECTS_SQL,
     "player_log_ingest": qsql.PLAYER_LOG_INGEST_SQL,
     "game_log_ingest": qsql.GAME_LOG_INGEST_SQL,
+    "season_ingest_read": qsql.SEASON_INGEST_READ_SQL,
     "namesake_report": qsql.NAMESAKE_REPORT_SQL,
     "page_fetch_audit": qsql.PAGE_FETCH_AUDIT_SQL,
     "game_log_csv_roundtrip": gsql.CLEAN_GAME_LOGS_SQL,
@@ -62,3 +63,16 @@ CASES = {
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     assert_same_rows(getattr(jobs, name)(spark, root), CASES[name], root)
+
+
+def test_only_the_asked_seasons_are_read(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    early, late, both = (jobs.season_ingest_read(spark, root, *years) for years in ((1996, 2005), (2006, 2022), (1996, 2022)))
+    assert early.count() + late.count() == both.count() > early.count() > 0
+    assert early.unionAll(late).exceptAll(both).isEmpty()
+    assert {path.split("SEASON=")[1][:7] for path in (r.f for r in early.selectExpr("_metadata.file_path f").distinct().collect())} == {
+        r.SEASON for r in early.select("SEASON").distinct().collect()}
+    plan = early._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [SEASON" in plan
+    none = jobs.season_ingest_read(spark, root, 2005, 2004)
+    assert none.isEmpty() and none.schema == both.schema
