@@ -220,10 +220,10 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return found.select(F.col("id").alias(id_col), held_back("id", 4, 2).alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.4, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str = "lang") -> DataFrame:
-    """``docs`` without those whose language can't be told: no letters, or no
-    language with at least ``min_score``. All columns stay as they are."""
+def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without those that get ``und``. A low score is no reason to drop a
+    text: it is one language's share, which is small where languages mix evenly.
+    All columns stay as they are."""
     model = fit(training_passages(docs, id_col, text_col, lang_col))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
@@ -232,8 +232,7 @@ def keep_identified(docs: DataFrame, min_score: float = 0.4, id_col: str = "doc_
         for batch in batches:
             one = pa.RecordBatch.from_arrays([batch.column(place), batch.column(place)], ["id", "text"])
             for found in labeller(shared)(iter([one])):
-                known = [lang != UNKNOWN and score >= min_score
-                         for lang, score in zip(found.column(1).to_pylist(), found.column(2).to_pylist())]
+                known = [lang != UNKNOWN for lang in found.column(1).to_pylist()]
                 yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -210,6 +210,22 @@ def test_models_on_odd_rows(spark, docs):
     assert quality.score_quality(docs, labels.limit(0)).where("score = 0.5").count() == docs.count()
 
 
+def test_mixed_and_short_texts_are_kept(spark):
+    # Made-up languages, each with letters of its own; all three share the word "xyz".
+    rng = random.Random(3)
+    alphabets = {"l1": "abcdef", "l2": "ghijkl", "l3": "mnopqr"}
+    text = lambda lang, n: " ".join("".join(rng.choices(alphabets[lang], k=5)) for _ in range(n))
+    labelled = [(i, f"{text(lang, 20)} xyz {text(lang, 20)}", lang) for i, lang in enumerate(list(alphabets) * 40)]
+    mixed = (1000, " ".join(text(lang, 30) for lang in alphabets), None)
+    short = [(1001, "xyz", None), (1002, text("l2", 1), None)]
+    docs = spark.createDataFrame([*labelled, mixed, *short, (1003, "12 34", None), (1004, None, None)],
+                                 "doc_id long, text string, lang string")
+    scores = {r.doc_id: r.score for r in language_id.identify_languages(docs).collect()}
+    assert scores[1000] < 0.4
+    kept = {r.doc_id for r in language_id.keep_identified(docs).collect()}
+    assert kept == {r[0] for r in labelled} | {1000, 1001, 1002}
+
+
 def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], SCHEMA)
     for result in (exact_dedup.duplicate_groups(none), exact_dedup.keep_first_copies(none), near_dedup.near_duplicate_groups(none),
