@@ -3,12 +3,15 @@
 A mask keeps some word positions of a short window and ignores the rest, so two
 windows hash alike although ignored words were replaced. Every window of every
 document meets the benchmark's hashes; at each hit the two texts are laid side
-by side and equal words are counted.
+by side and equal words are counted. Items shorter than a mask get masks of their
+own length.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +30,16 @@ def words(text: Column) -> Column:
     return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: F.xxhash64(w))
 
 
-def seed_hashes(tokens: Column, at: Column, masks: tuple[str, ...] = MASKS) -> Column:
-    """Hash of the words that each mask keeps in the window that starts ``at``."""
-    return F.array(*[
-        F.xxhash64(F.lit(m), *[F.get(tokens, at + i) for i, bit in enumerate(mask) if bit == "1"])
-        for m, mask in enumerate(masks)])
+def seed_hash(tokens: Column, at: Column, mask: str) -> Column:
+    """Hash of the words that the mask keeps in the window that starts ``at``."""
+    return F.xxhash64(F.lit(int(mask, 2)), *[F.get(tokens, at + i) for i, bit in enumerate(mask) if bit == "1"])
+
+
+def short_masks(n: int, needed: int) -> list[tuple[int, str]]:
+    """Masks for an item of ``n`` words, each with the word at which it begins: one
+    for every choice of ``needed`` words, so that no overlap with as many is missed."""
+    kept = [(chosen[0], chosen) for chosen in combinations(range(n), needed)]
+    return [(first, "".join("01"[i in chosen] for i in range(first, chosen[-1] + 1))) for first, chosen in kept]
 
 
 def benchmark_pieces(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -51,28 +59,38 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     ``position``, the document's word at which the matching piece begins.
 
     An overlap counts from ``min_words`` equal words on, or from ``min_share`` of
-    a piece that is shorter than that needs. Null and empty texts overlap with
-    nothing; neither do items with fewer words than a mask is long. Rows that
-    repeat an id are reported once.
+    a piece that is shorter than that needs; an item of one word thus overlaps
+    with every text that has the word. Null and empty texts overlap with nothing.
+    Rows that repeat an id are reported once.
     """
     span = max(map(len, masks))
     pieces = materialize(
-        benchmark_pieces(benchmark).where(F.size("piece") >= span)
-        .select("item_id", "piece", F.xxhash64("piece").alias("spread")), "benchmark-pieces")
-    total = pieces.agg(F.coalesce(F.sum(F.size("piece")), F.lit(0))).first()[0]
+        benchmark_pieces(benchmark).select("item_id", "piece", F.xxhash64("piece").alias("spread")), "benchmark-pieces")
+    n = F.size("piece")
+    total, lengths = pieces.agg(F.coalesce(F.sum(n), F.lit(0)), F.collect_set(F.when(n < span, n))).first()
     blocks = max(1, -(-total // BLOCK_WORDS))
+    short = {size: short_masks(size, min(size, max(1, min(min_words, math.ceil(size * min_share))))) for size in sorted(lengths)}
+    every_mask = dict.fromkeys([*masks, *(mask for own in short.values() for _, mask in own)])
 
     tokens = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("tokens"))
     # The outer forms spare a filter that would split every text twice.
     windows = (tokens.select("doc_id", "tokens", F.posexplode_outer("tokens").alias("at", "word"))
-               .select("doc_id", "tokens", "at", F.explode_outer(seed_hashes(F.col("tokens"), F.col("at"), masks)).alias("seed")))
+               .select("doc_id", "tokens", "at", F.explode_outer(F.array(*[
+                   seed_hash(F.col("tokens"), F.col("at"), mask) for mask in every_mask])).alias("seed")))
+
+    def seeds_at(places: list[tuple[Column, str]]) -> Column:
+        return F.inline(F.array(*[F.struct(at.alias("from"), seed_hash(F.col("piece"), at, mask).alias("seed"))
+                                  for at, mask in places]))
 
     def hits(block: int) -> DataFrame:
         """Pairs laid side by side: the ``piece``, the document's words beside
         it and the word of the document at which the piece ``begins``."""
         own = pieces.where(F.pmod("spread", F.lit(blocks)) == block)
-        seeds = (own.select("item_id", "piece", F.explode(F.sequence(F.lit(0), F.size("piece") - span)).alias("from"))
-                 .select("item_id", "piece", "from", F.explode(seed_hashes(F.col("piece"), F.col("from"), masks)).alias("seed")))
+        seeds = (own.where(n >= span).select("item_id", "piece", F.explode(F.sequence(F.lit(0), n - span)).alias("at"))
+                 .select("item_id", "piece", seeds_at([(F.col("at"), mask) for mask in masks])))
+        for size, places in short.items():
+            seeds = seeds.unionAll(own.where(n == size).select(
+                "item_id", "piece", seeds_at([(F.lit(at), mask) for at, mask in places])))
         begins = F.col("at") - F.col("from")
         # At most BLOCK_WORDS windows: a bounded table, whatever the benchmark's size.
         return (windows.join(F.broadcast(seeds), "seed")
@@ -86,7 +104,6 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     skipped = F.greatest(-F.col("begins"), F.lit(0))
     equal = F.size(F.filter(F.sequence(F.lit(0), F.size("piece") - 1),
                             lambda i: F.get("beside", i - skipped) == F.get("piece", i)))
-    n = F.size("piece")
     return (found.select("doc_id", "item_id", "begins", n.alias("n"), equal.alias("n_equal"))
             .where(F.col("n_equal") >= F.least(F.lit(min_words), F.ceil(F.col("n") * min_share)))
             .groupBy(F.col("doc_id").alias(id_col), "item_id")

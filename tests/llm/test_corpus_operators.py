@@ -3,6 +3,7 @@ results for null, empty, repeated and missing rows."""
 
 import base64
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -136,6 +137,27 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, docs):
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).isEmpty()
 
 
+def test_short_benchmark_items_match_all_windows(spark):
+    """Items of 1 to 8 words, with words replaced or cut off at a text's ends."""
+    rng = random.Random(5)
+    draw = lambda n: [rng.choice("abcdefgh") for _ in range(n)]
+    items = {n: draw(n) for n in range(1, 9)}
+    texts = {i: draw(rng.randint(0, 12)) for i in range(300)}
+    texts |= {1000 + n: ["x", *item, "y"] for n, item in items.items()}
+    want = {}
+    for doc, text in texts.items():
+        for n, item in items.items():
+            equal = [(sum(0 <= b + i < len(text) and text[b + i] == w for i, w in enumerate(item)), -b)
+                     for b in range(-n, len(text) + 1)]
+            if max(equal)[0] >= math.ceil(0.8 * n):
+                want[doc, n] = max(equal)
+    found = decontaminate.benchmark_overlaps(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (r.n_equal, -r.position) for r in found.collect()} == want
+    assert {(1000 + n, n) for n in items} <= set(want)
+
+
 def test_mixing_reaches_the_target_shares(spark, docs):
     big = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") < 5000, "a").when(F.col("id") < 5900, "b").alias("source"))
     weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 1.0), ("gone", 5.0)], "source string, weight double")
