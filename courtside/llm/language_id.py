@@ -70,9 +70,10 @@ class Model:
 
 
 def forward_backward(emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
-                     transitions: np.ndarray) -> np.ndarray:
+                     transitions: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
     """Probabilities of each word's languages. Sequences lie one after another
-    in ``emissions`` and advance together, one word a step."""
+    in ``emissions`` and advance together, one word a step. The expected number
+    of neighbours with each pair of languages is added to ``pairs``, if given."""
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
     steps = int(lengths[0]) if len(lengths) else 0
@@ -88,7 +89,11 @@ def forward_backward(emissions: np.ndarray, starts: np.ndarray, lengths: np.ndar
     back = np.ones((len(starts), emissions.shape[1]), emissions.dtype)
     for t in range(steps - 2, -1, -1):
         n = active[t + 1]
-        onward = (local[starts[:n] + t + 1] * back[:n]) @ move.T
+        after = local[starts[:n] + t + 1] * back[:n]
+        onward = after @ move.T
+        if pairs is not None:
+            here = ahead[starts[:n] + t]
+            pairs += (here / (here * onward).sum(axis=1, keepdims=True)).T @ after * move
         back[:n] = onward / onward.sum(axis=1, keepdims=True)
         ahead[starts[:n] + t] *= back[:n]
     return ahead / ahead.sum(axis=1, keepdims=True)
@@ -150,18 +155,24 @@ def fit(passages: list[tuple[str, list[str]]]) -> Model | None:
     follows = np.flatnonzero(inside)
     size = len(languages)
     pairs = np.bincount(gold[follows - 1] * size + gold[follows], minlength=size * size).reshape(size, size)
-    # Transition scores in closed form; the words' weights by adaptive gradient steps.
+    # The pairs' frequencies are where the transitions start; adaptive gradient
+    # steps then fit them together with the words' weights.
     model.transitions = np.log((pairs + 1) / (pairs + 1).sum(axis=1, keepdims=True)).astype(np.float32)
     history = np.full_like(model.weights, 1e-6)
+    moves = (pairs + 1.0) ** 2  # so that small differences from the counts move little
     for _ in range(EPOCHS):
         by_word = np.add.reduceat(model.weights[flat], firsts)
-        error = -forward_backward(by_word[ids], starts, lengths, model.transitions)
+        expected = np.zeros((size, size))
+        error = -forward_backward(by_word[ids], starts, lengths, model.transitions, expected)
         error[np.arange(len(ids)), gold] += 1
         for lang in range(size):
             of_word = np.bincount(ids, error[:, lang], len(vocabulary))
             step = np.bincount(flat, of_word[owners], FEATURES) - 0.01 * model.weights[:, lang]
             history[:, lang] += step ** 2
             model.weights[:, lang] += (0.3 * step / np.sqrt(history[:, lang])).astype(np.float32)
+        step = pairs - expected - 0.01 * model.transitions
+        moves += step ** 2
+        model.transitions += (0.3 * step / np.sqrt(moves)).astype(np.float32)
     return model
 
 

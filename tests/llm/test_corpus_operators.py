@@ -3,6 +3,7 @@ results for null, empty, repeated and missing rows."""
 
 import base64
 import hashlib
+import itertools
 import math
 import random
 from collections import Counter
@@ -232,6 +233,32 @@ def test_models_on_odd_rows(spark, docs):
     assert quality.score_quality(docs, labels.limit(0)).where("score = 0.5").count() == docs.count()
 
 
+def test_expected_language_pairs_match_all_labellings():
+    rng = np.random.default_rng(2)
+    lengths, transitions = np.array([4, 1, 3]), rng.normal(size=(3, 3))
+    starts, emissions = np.cumsum(lengths) - lengths, rng.normal(size=(8, 3))
+    want = np.zeros((3, 3))
+    for start, n in zip(starts, lengths):
+        labellings = list(itertools.product(range(3), repeat=int(n)))
+        weights = np.exp([sum(emissions[start + i, k] for i, k in enumerate(own)) + sum(transitions[a, b] for a, b in zip(own, own[1:]))
+                          for own in labellings])
+        for own, weight in zip(labellings, weights / weights.sum()):
+            for pair in zip(own, own[1:]):
+                want[pair] += weight
+    found = np.zeros((3, 3))
+    language_id.forward_backward(emissions, starts, lengths, transitions, found)
+    assert np.allclose(found, want)
+
+
+def test_transitions_are_learned(monkeypatch):
+    # Made-up languages that share half of their words.
+    rng = random.Random(4)
+    passages = [(lang, [rng.choice(own + "xyz") * 3 for _ in range(100)]) for lang, own in [("l1", "abc"), ("l2", "def")] * 20]
+    learned = language_id.fit(passages).transitions
+    monkeypatch.setattr(language_id, "EPOCHS", 0)
+    assert not np.allclose(learned, language_id.fit(passages).transitions, atol=0.01)
+
+
 def test_mixed_and_short_texts_are_kept(spark):
     # Made-up languages, each with letters of its own; all three share the word "xyz".
     rng = random.Random(3)
