@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import (decontaminate, exact_dedup, language_id, mixing, near_dedup, quality, substring_dedup,
+from courtside.llm import (decontaminate, exact_dedup, language_id, mixing, near_dedup, packing, quality, substring_dedup,
                            token_counts, url_rules, warc)
 from courtside.session import new_workspace
 
@@ -76,3 +76,9 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words, those in repeated passages and a digest of the rest."""
     return (substring_dedup.repeated_passages(table(spark, root, "documents"))
             .select("doc_id", "n_words", "n_removed", "kept_sha256", "spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document with its place in the training sequences and a checksum."""
+    return packing.pack_documents(table(spark, root, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -50,3 +50,10 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
             run = scramble(run[:-length] * MIX + run[length:]) if len(run) > length else run[:0]
             length *= 2
     return total
+
+
+def spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The whole numbers from each ``low`` to its ``high``, with its index."""
+    n = high - low + 1
+    index = np.repeat(np.arange(len(low)), n)
+    return index, low[index] + np.arange(len(index)) - (np.cumsum(n) - n)[index]
