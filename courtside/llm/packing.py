@@ -16,6 +16,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +32,6 @@ from courtside.session import materialize
 TOKENIZER = "word_bpe_49k.json"
 CREDIT = 1 << 16  # a credit of one token; shares are kept in such parts
 LEAST_SHARE = 0.01  # of a sequence; smaller sources share one queue, so there are at most 101
-MARK = "\0"  # stands between words that are encoded together
 
 
 class WordTokens(dict):
@@ -41,39 +42,45 @@ class WordTokens(dict):
 
         super().__init__()
         self.model = Tokenizer.from_str(tokenizer)
-        self.mark = self.encode(MARK)
+        self.stops = {stop: self.encode(stop.decode()) for stop in (b".", b",")}
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4")
+    def encode(self, text: str) -> bytes:
+        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encodes new words, a thousand at a time."""
-        if len(self) > 1_000_000:  # bounds the memory of a long-running task
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Encodes the words that are new, those of letters alone a thousand at a time."""
+        if len(self) > 1_200_000:  # bounds the memory of a long-running worker
             self.clear()
-        new = [word for word in words if word not in self]
-        plain = [word for word in new if MARK.encode() not in word]
+        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
+        stopped = [word for word in new if word[-1:] in self.stops and word[:-1].isalpha()]
+        plain = [word for word in new if word.isalpha()] + list({word[:-1] for word in stopped} - new - self.keys())
         for start in range(0, len(plain), 1000):
             part = plain[start:start + 1000]
-            ids = self.encode(f" {MARK} ".join(word.decode() for word in part))
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids))
-            packed, at = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist()):
-                self[word] = packed[4 * at:4 * end]
-                at = end + 1
+            found = self.model.encode(b" ".join(part).decode(), add_special_tokens=False)
+            packed = np.array(found.ids, "<u4").tobytes()
+            edges = np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1)).tolist()
+            self.update((word, packed[4 * a:4 * b]) for word, a, b in zip(part, edges, edges[1:]))
+        self.update((word, self[word[:-1]] + self.stops[word[-1:]]) for word in stopped)
         for word in new:
             if word not in self:
-                self[word] = self.encode(word.decode()).tobytes()
+                self[word] = self.encode(word.decode())
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """Kept for the next tasks of the same worker."""
+    return WordTokens(tokenizer)
 
 
 def tokenized(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Documents (id, source, text) with their tokens and the number of tokens of
     the same source that come before them in the partition."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, placed = WordTokens(tokenizer), {}
+        words, placed = word_tokens(tokenizer), {}
         end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             split = [text.split() for text in utf8(batch.column(2))]
-            words.learn({word for text in split for word in text})
+            words.learn(split)
             ids = [b"".join(map(words.__getitem__, text)) + end for text in split]
             before = []
             for source, own in zip(batch.column(1).to_pylist(), ids):
@@ -142,9 +149,7 @@ class Rounds:
 
 def cut_documents(rounds: Rounds) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
             n = batch.column(3).to_numpy()
             doc, start, length, sequence, offset = rounds.pieces(batch.column(1).to_numpy(), batch.column(2).to_numpy(), n)
             ids = batch.column(4).to_pylist()
@@ -169,7 +174,7 @@ def pack_documents(docs: DataFrame, targets: dict[str, float] | None = None, len
     than a hundredth share one queue, which gets a hundredth at least. Null sources
     are a source. Null and empty texts are ``end_id`` alone; repeated rows are packed
     one by one. Only the last few sequences are shorter than ``length``, each a power
-    of two. The tokenizer must not make tokens that span white space; its file
+    of two. The tokenizer must keep letters, white space and stops apart; its file
     defaults to one in the folder that TOKENIZER_DIR names.
     """
     model = Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)).read_text()
