@@ -1,10 +1,10 @@
-"""Landed advanced box-score responses: classify, choose, split and audit.
+"""Landed advanced box-score responses: parse, choose, split and audit.
 
 Each landed request carries a JSON body with two result sets, PlayerStats and
-TeamStats, whose rows are arrays aligned with a header list. Bodies are parsed
-with ``from_json`` (JVM-side): every body once to classify it, and the chosen
-response of each game once more to split its rows. Fields are looked up by
-header name, so a feed that reorders or adds columns still loads correctly.
+TeamStats, whose rows are arrays aligned with a header list. Every body is parsed
+once (``from_json``, JVM-side) into typed player and team rows; whoever needs them
+more than once stores that result. Fields are looked up by header name, so a feed
+that reorders or adds columns still loads correctly.
 
 Loadable means: the body is one complete JSON object whose ``resultSets`` has an
 entry named PlayerStats and one named TeamStats, each with non-empty headers
@@ -17,18 +17,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every row of a result set as an array of field texts; a body that does not
-# parse lands in _corrupt_record.
-RESULT_SETS_SCHEMA = (
-    "resultSets array<struct<name: string, headers: array<string>, "
-    "rowSet: array<array<string>>>>, _corrupt_record string")
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-# A body is one complete JSON value if it makes a two-element array with a number
-# behind it; cut-off bodies and anything after the value break that.
-_WHOLE_OPTIONS = {"allowSingleQuotes": "false"}
+from courtside.session import materialize
+
+# The body is parsed as the first of two array elements. The second holds the body's
+# own digest, so that a body which is cut off, goes on after its object or closes the
+# array itself does not give exactly these two.
+WRAPPED_SCHEMA = ("array<struct<resultSets: array<struct<name: string, headers: array<string>, "
+                  "rowSet: array<array<string>>>>, digest: string>>")
+_PARSE_OPTIONS = {"allowSingleQuotes": "false"}
 # White space allowed around a JSON document.
 _JSON_SPACE = " \t\n\r"
 
+RESPONSE_COLUMNS = ["response_id", "game_id", "requested_at", "status_code"]
 PLAYER_BOX_COLUMNS = ["GAME_ID", "TEAM_ID", "TEAM_ABBREVIATION", "PLAYER_ID", "PLAYER_NAME",
                       "COMMENT", "MIN", "POSS", "PACE", "OREB_PCT", "TS_PCT", "USG_PCT", "PIE",
                       "response_id"]
@@ -41,7 +41,7 @@ _PLAYER_FIELDS = [("GAME_ID", "string"), ("TEAM_ID", "bigint"), ("TEAM_ABBREVIAT
                   ("PLAYER_ID", "bigint"), ("PLAYER_NAME", "string"), ("COMMENT", "string"),
                   ("MIN", "minutes"), ("POSS", "bigint"), ("PACE", "double"),
                   ("OREB_PCT", "double"), ("TS_PCT", "double"), ("USG_PCT", "double"),
-                  ("PIE", "double")]
+                  ("PIE", "double"), ("DEF_RATING", "double")]
 _TEAM_FIELDS = [("GAME_ID", "string"), ("TEAM_ID", "bigint"), ("TEAM_ABBREVIATION", "string"),
                 ("MIN", "minutes"), ("POSS", "bigint"), ("PACE", "double"),
                 ("OREB_PCT", "double"), ("PIE", "double")]
@@ -55,23 +55,49 @@ def _non_empty(arr: Column) -> Column:
     return F.coalesce(F.size(arr), F.lit(0)) > 0
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Every response with ``reason`` (null when loadable): 'no_body', 'not_json'
-    or 'no_rows', the first that applies. Bodies are dropped.
+def _positions(headers: Column, fields: list[tuple[str, str]]) -> Column:
+    return F.array(*[F.array_position(headers, F.lit(name)).cast("int") for name, _ in fields])
+
 
-    Whether the body is one JSON object and what its result sets hold are told
-    apart by two parses. Both run in their own projection and are used in the
-    next, so each runs once per response however often the reason refers to it.
+def _typed(raw: Column, kind: str) -> Column:
+    if kind == "string":
+        return raw
+    if kind == "double":
+        # A 'NaN' text is a missing value, not a number.
+        return F.nanvl(raw.try_cast("double"), F.lit(None).cast("double"))
+    if kind == "bigint":
+        return F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
+    # Minutes arrive as 'm:ss' text; convert to fractional minutes.
+    minutes = F.substring_index(raw, ":", 1).try_cast("double")
+    seconds = F.substring_index(raw, ":", -1).try_cast("double")
+    return F.when(raw.contains(":"), minutes + seconds / 60.0).otherwise(raw.try_cast("double"))
+
+
+def _typed_rows(rows: Column, at: Column, fields: list[tuple[str, str]]) -> Column:
+    """The distinct entries of a result set as structs, fields found by header name."""
+    def entry(row: Column) -> Column:
+        return F.struct(*[_typed(F.when(at[i] > 0, F.try_element_at(row, at[i])), kind).alias(name)
+                          for i, (name, kind) in enumerate(fields)])
+    return F.transform(F.array_distinct(rows), entry)
+
+
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """Every response with ``reason`` (null when loadable; else 'no_body', 'not_json' or
+    'no_rows', the first that applies) and the typed rows of its two result sets,
+    ``players`` and ``teams``. Bodies are dropped.
+
+    The parse has its own projection and is used in the next, so it runs once per
+    response however often the other columns refer to it.
     """
-    meta = ["response_id", "game_id", "requested_at", "status_code"]
-    whole = F.from_json(F.concat(F.lit("["), "body", F.lit(",0]")), "array<string>", _WHOLE_OPTIONS)
-    parsed = responses.select(*meta, F.col("body").rlike(r"(?U)\A\s*\z").alias("_blank"),
-                              F.ltrim("body", F.lit(_JSON_SPACE)).startswith("{").alias("_braced"),
-                              F.size(whole).alias("_values"),
-                              F.from_json("body", RESULT_SETS_SCHEMA, _PARSE_OPTIONS).alias("_p"))
-    sets = parsed.select(*meta, "_blank", (F.col("_braced") & (F.col("_values") == 2)).alias("_object"),
-                         _result_set(F.col("_p"), "PlayerStats").alias("_ps"),
-                         _result_set(F.col("_p"), "TeamStats").alias("_ts"))
+    digest = F.md5("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    parsed = responses.select(*RESPONSE_COLUMNS, F.col("body").rlike(r"(?U)\A\s*\z").alias("_blank"),
+                              F.ltrim("body", F.lit(_JSON_SPACE)).startswith("{").alias("_braced"), digest.alias("_digest"),
+                              F.from_json(wrapped, WRAPPED_SCHEMA, _PARSE_OPTIONS).alias("_p"))
+    whole = F.col("_braced") & (F.size("_p") == 2) & (F.get("_p", 1)["digest"] == F.col("_digest"))
+    sets = parsed.select(*RESPONSE_COLUMNS, "_blank", whole.alias("_object"),
+                         _result_set(F.get("_p", 0), "PlayerStats").alias("_ps"),
+                         _result_set(F.get("_p", 0), "TeamStats").alias("_ts"))
     ps, ts = F.col("_ps"), F.col("_ts")
     has_rows = (ps.isNotNull() & ts.isNotNull()
                 & _non_empty(ps["headers"]) & _non_empty(ps["rowSet"])
@@ -79,110 +105,65 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     reason = (F.when(F.coalesce("_blank", F.lit(True)), F.lit("no_body"))
               .when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not_json"))
               .when(~F.coalesce(has_rows, F.lit(False)), F.lit("no_rows")))
-    return sets.select(*meta, reason.alias("reason"))
+    found = sets.select(*RESPONSE_COLUMNS, reason.alias("reason"), ps["rowSet"].alias("_pr"), ts["rowSet"].alias("_tr"),
+                        _positions(ps["headers"], _PLAYER_FIELDS).alias("_pa"), _positions(ts["headers"], _TEAM_FIELDS).alias("_ta"))
+    return found.select(*RESPONSE_COLUMNS, "reason",
+                        _typed_rows(F.col("_pr"), F.col("_pa"), _PLAYER_FIELDS).alias("players"),
+                        _typed_rows(F.col("_tr"), F.col("_ta"), _TEAM_FIELDS).alias("teams"))
+
+
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Every response with its ``reason``, without its rows."""
+    return parsed_responses(responses).select(*RESPONSE_COLUMNS, "reason")
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The non-loadable responses with their reason.
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The non-loadable ones of parsed responses, with their reason.
 
     Written as an explode of the (at most one) reason instead of a filter on
     it: the optimizer would push such a filter below the projections and inline
     the JSON parse into the condition several times over.
     """
-    classified = classify_responses(responses)
-    return classified.select(*REJECT_COLUMNS[:-1],
-                             F.explode(F.array_compact(F.array("reason"))).alias("reason"))
+    return parsed.select(*REJECT_COLUMNS[:-1], F.explode(F.array_compact(F.array("reason"))).alias("reason"))
 
 
 def box_score_rejects(responses: DataFrame) -> DataFrame:
     """Every response that cannot be loaded, with the first reason that applies."""
-    return rejected_responses(responses)
+    return rejected(parsed_responses(responses))
 
 
-def chosen_response_ids(classified: DataFrame) -> DataFrame:
-    """Per game_id, the id of the loadable response with the earliest
-    requested_at (ties by the smallest response_id).
+def first_loadable(parsed: DataFrame) -> DataFrame:
+    """Per game_id, its loadable response with the earliest requested_at (ties by the
+    smallest response_id), from stored parsed responses.
 
-    A hash aggregate over three small columns: non-loadable rows carry a null
-    ordering and are skipped, so no filter is needed, and repeated fetches of
-    one game (even a game fetched on every run) are reduced map-side.
+    The choice is a hash aggregate over three small columns: non-loadable rows carry a
+    null ordering and are skipped, and repeated fetches of one game (even a game fetched
+    on every run) are reduced map-side. Only the typed rows are joined to the chosen ids.
     """
     order = F.when(F.col("reason").isNull(), F.struct("requested_at", "response_id"))
-    return (classified.groupBy("game_id")
-            .agg(F.min_by("response_id", order).alias("response_id"))
-            .where(F.col("response_id").isNotNull())
-            .select("response_id"))
+    ids = (parsed.groupBy("game_id").agg(F.min_by("response_id", order).alias("response_id"))
+           .where(F.col("response_id").isNotNull()).select("response_id"))
+    return parsed.join(ids, "response_id", "left_semi")
 
 
-def parse_result_sets(responses: DataFrame) -> DataFrame:
-    """Fully parse the bodies of (already chosen) responses into the two result
-    sets ``players`` and ``teams``."""
-    parsed = F.from_json(F.col("body"), RESULT_SETS_SCHEMA, _PARSE_OPTIONS)
-    return (responses.select("game_id", "response_id", parsed.alias("_p"))
-            .select("game_id", "response_id",
-                    _result_set(F.col("_p"), "PlayerStats").alias("players"),
-                    _result_set(F.col("_p"), "TeamStats").alias("teams")))
+def player_rows(chosen: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Player rows of already chosen responses; ``extra`` names further fields."""
+    return chosen.select("response_id", F.explode("players").alias("_r")).select("_r.*", "response_id").select(*PLAYER_BOX_COLUMNS, *extra)
 
 
-def first_loadable(responses: DataFrame) -> DataFrame:
-    """Per game_id, its first usable response with both result sets parsed.
-
-    Only the winning ids are computed over all responses; bodies are joined back
-    by id (AQE broadcasts the id list when it is small) and parsed once more,
-    for the chosen responses only.
-    """
-    ids = chosen_response_ids(classify_responses(responses))
-    chosen = responses.join(ids, "response_id", "left_semi")
-    return parse_result_sets(chosen)
-
-
-def _typed(raw: Column, kind: str) -> Column:
-    if kind == "string":
-        return raw
-    if kind == "double":
-        # A 'NaN' text is a missing value, not a number.
-        return F.nanvl(raw.try_cast("double"), F.lit(None).cast("double"))
-    if kind == "bigint":
-        return F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
-    # Minutes arrive as 'm:ss' text; convert to fractional minutes.
-    minutes = F.substring_index(raw, ":", 1).try_cast("double")
-    seconds = F.substring_index(raw, ":", -1).try_cast("double")
-    return F.when(raw.contains(":"), minutes + seconds / 60.0).otherwise(raw.try_cast("double"))
-
-
-def _split(chosen: DataFrame, which: str, fields, columns) -> DataFrame:
-    """One row per distinct entry of a result set, fields found by header name.
-
-    Three projections: header positions once per response, the raw field texts
-    once per row, then the typed values, so no lookup is repeated per cast.
-    """
-    rows = chosen.select(
-        "response_id",
-        *[F.array_position(F.col(f"{which}.headers"), F.lit(name)).cast("int").alias(f"_at_{name}")
-          for name, _ in fields],
-        F.explode(F.array_distinct(F.col(f"{which}.rowSet"))).alias("_row"))
-    raw = rows.select(
-        "response_id",
-        *[F.when(F.col(f"_at_{name}") > 0, F.try_element_at(F.col("_row"), F.col(f"_at_{name}")))
-          .alias(name) for name, _ in fields])
-    return raw.select(*[_typed(F.col(name), kind).alias(name) for name, kind in fields],
-                      "response_id").select(*columns)
+def team_rows(chosen: DataFrame) -> DataFrame:
+    """Team rows of already chosen responses."""
+    return chosen.select("response_id", F.explode("teams").alias("_r")).select("_r.*", "response_id").select(*TEAM_BOX_COLUMNS)
 
 
 def player_box_scores(responses: DataFrame) -> DataFrame:
     """One typed row per player listed in each game's first usable response."""
-    return _split(first_loadable(responses), "players", _PLAYER_FIELDS, PLAYER_BOX_COLUMNS)
+    return player_rows(first_loadable(materialize(parsed_responses(responses), "parsed-responses")))
 
 
 def team_box_scores(responses: DataFrame) -> DataFrame:
     """One typed row per team in each game's first usable response."""
-    return _split(first_loadable(responses), "teams", _TEAM_FIELDS, TEAM_BOX_COLUMNS)
-
-
-def split_chosen(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Player and team rows of already chosen responses (see :func:`first_loadable`)."""
-    return (_split(chosen, "players", _PLAYER_FIELDS, PLAYER_BOX_COLUMNS),
-            _split(chosen, "teams", _TEAM_FIELDS, TEAM_BOX_COLUMNS))
+    return team_rows(first_loadable(materialize(parsed_responses(responses), "parsed-responses")))
 
 
 def box_scores_with_season(player_box: DataFrame, clean_logs: DataFrame) -> DataFrame:
@@ -192,9 +173,10 @@ def box_scores_with_season(player_box: DataFrame, clean_logs: DataFrame) -> Data
     the source pipeline.
     """
     games = clean_logs.select("GAME_ID", "TEAM_ID", "SEASON")
+    extra = [c for c in player_box.columns if c not in PLAYER_BOX_COLUMNS]
     return (player_box.join(games, ["GAME_ID", "TEAM_ID"])
             .select("GAME_ID", "TEAM_ID", "PLAYER_ID", "PLAYER_NAME", "MIN", "POSS", "PACE",
-                    "OREB_PCT", "TS_PCT", "USG_PCT", "PIE", "SEASON"))
+                    "OREB_PCT", "TS_PCT", "USG_PCT", "PIE", "SEASON", *extra))
 
 
 def response_fetch_audit(responses: DataFrame) -> DataFrame:

@@ -71,17 +71,27 @@ class SeasonPlan:
                                                         self.feeds.season_segments))
 
     # Box scores -------------------------------------------------------------
+    @cached_property
+    def parsed_responses(self) -> DataFrame:
+        """Typed rows of every response, stored once: no other table reads a body. A
+        plan for some seasons parses only what was requested for their games."""
+        responses = self.feeds.box_score_responses
+        if self.event_years is not None:
+            games = self.clean_logs.select(F.col("GAME_ID").alias("game_id"))
+            responses = responses.join(games, "game_id", "left_semi")
+        return materialize(box_scores.parsed_responses(responses), "parsed-responses")
+
     @cached_property
     def chosen_responses(self) -> DataFrame:
-        return box_scores.first_loadable(self.feeds.box_score_responses)
+        return box_scores.first_loadable(self.parsed_responses)
 
     @cached_property
     def player_box(self) -> DataFrame:
-        return box_scores.split_chosen(self.chosen_responses)[0]
+        return box_scores.player_rows(self.chosen_responses)
 
     @cached_property
     def team_box(self) -> DataFrame:
-        return box_scores.split_chosen(self.chosen_responses)[1]
+        return box_scores.team_rows(self.chosen_responses)
 
     @cached_property
     def box_with_season(self) -> DataFrame:

@@ -1,9 +1,10 @@
 """Incremental and streaming loads of box-score responses into two sinks.
 
-A :class:`BoxScoreStore` holds a player sink, a team sink and a rejects table
+A :class:`BoxScoreStore` holds parsed responses, a player sink, a team sink and a rejects table
 under one shared folder. Each load (a run of responses, or one micro-batch of a
 stream) writes its own ``batch=<id>`` partition of each table:
 
+* parsed responses: every response's reason or typed rows, so that no body is parsed twice;
 * rejects: responses that cannot be loaded, with the reason;
 * each sink: the rows of games whose first usable response is in the batch and
   that the sink does not hold yet. Each sink is checked on its own, so a load
@@ -25,15 +26,12 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.box_scores import (PLAYER_BOX_COLUMNS, REJECT_COLUMNS, TEAM_BOX_COLUMNS,
-                                            chosen_response_ids, classify_responses,
-                                            parse_result_sets, rejected_responses,
-                                            split_chosen)
+from courtside.operators.box_scores import (PLAYER_BOX_COLUMNS, REJECT_COLUMNS, TEAM_BOX_COLUMNS, first_loadable,
+                                            parsed_responses, player_rows, rejected, team_rows)
 from courtside.sources.files import read_parquet_or_empty
 from courtside.sources.tables import BOX_SCORE_RESPONSES
 from courtside.streaming.identity import stream_number
@@ -105,38 +103,33 @@ class BoxScoreStore:
         """Load one run or micro-batch of responses as partition ``batch_id``.
 
         ``sinks`` names the sinks to write; leaving one out simulates (or
-        resumes after) a run that stopped between the two sink writes. The
-        batch's chosen responses are persisted while both sinks are written
-        (a batch is bounded by the run or trigger size).
+        resumes after) a run that stopped between the two sink writes.
         """
         batch = int(batch_id)
-        classified = classify_responses(responses)
-        self._append_rejects(rejected_responses(responses), batch)
-        chosen = parse_result_sets(
-            responses.join(chosen_response_ids(classified), "response_id", "left_semi")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            player, team = split_chosen(chosen)
-            if "player" in sinks:
-                self._append_new(player, self.player_path, PLAYER_SINK_SCHEMA, "GAME_ID", batch)
-            if "team" in sinks:
-                self._append_new(team, self.team_path, TEAM_SINK_SCHEMA, "GAME_ID", batch)
-        finally:
-            chosen.unpersist()
+        parsed = self._parsed(responses, batch)
+        self._append_rejects(rejected(parsed), batch)
+        chosen = first_loadable(parsed)
+        if "player" in sinks:
+            self._append_new(player_rows(chosen), self.player_path, PLAYER_SINK_SCHEMA, "GAME_ID", batch)
+        if "team" in sinks:
+            self._append_new(team_rows(chosen), self.team_path, TEAM_SINK_SCHEMA, "GAME_ID", batch)
 
     def reload_all(self, responses: DataFrame) -> None:
         """Replace both sinks and the rejects table with a load of ``responses``."""
-        classified = classify_responses(responses)
-        chosen = parse_result_sets(
-            responses.join(chosen_response_ids(classified), "response_id", "left_semi"))
-        player, team = split_chosen(chosen)
-        for rows, path in ((player, self.player_path), (team, self.team_path)):
+        parsed = self._parsed(responses, self.RELOAD_BATCH)
+        chosen = first_loadable(parsed)
+        for rows, path in ((player_rows(chosen), self.player_path), (team_rows(chosen), self.team_path)):
             (rows.withColumn("batch", F.lit(self.RELOAD_BATCH).cast("long"))
              .withColumn("game_code", game_code())
              .write.mode("overwrite").partitionBy("batch", "game_code").parquet(path))
-        (rejected_responses(responses).withColumn("batch", F.lit(self.RELOAD_BATCH).cast("long"))
+        (rejected(parsed).withColumn("batch", F.lit(self.RELOAD_BATCH).cast("long"))
          .write.mode("overwrite").partitionBy("batch").parquet(self.rejects_path))
 
+    def _parsed(self, responses: DataFrame, batch: int) -> DataFrame:
+        path = f"{self.root}/parsed_responses/batch={batch}"
+        parsed_responses(responses).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _append_rejects(self, rows: DataFrame, batch: int) -> None:
         held = self._read(self.rejects_path, REJECT_SCHEMA, exclude_batch=batch,
                           coded=False).select("response_id").distinct()
