@@ -69,6 +69,10 @@ def _rows_cte(name: str, which: str, fields) -> str:
 PLAYER_BOX_SCORES_CTE = _rows_cte("player_box_scores", "ps", _PLAYER)
 TEAM_BOX_SCORES_CTE = _rows_cte("team_box_scores", "ts", _TEAM)
 
+# As the player box scores, with the rating that only the defensive win shares need.
+PLAYER_DEFENSE_CTE = _rows_cte("player_defense", "ps", [
+    ("GAME_ID", "string"), ("TEAM_ID", "bigint"), ("PLAYER_ID", "bigint"), ("DEF_RATING", "double")])
+
 PLAYER_BOX_SCORES_SQL = (f"WITH {CHECKED_RESPONSES_CTE}, {PLAYER_BOX_SCORES_CTE} "
                          "SELECT * FROM player_box_scores")
 TEAM_BOX_SCORES_SQL = (f"WITH {CHECKED_RESPONSES_CTE}, {TEAM_BOX_SCORES_CTE} "

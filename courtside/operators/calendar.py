@@ -1,4 +1,4 @@
-"""The season calendar checked against the landed feeds.
+"""The season calendar checked against the landed feeds, and the award pages that it calls for.
 
 Seasons are labelled from their start year ('1999-00') and matched to the event
 year of their mid-season event (2000). This job rebuilds both from the
@@ -45,3 +45,36 @@ def season_calendar(season_segments: DataFrame, game_logs: DataFrame,
         F.coalesce("player_rows", F.lit(0)).cast("long").alias("player_rows"),
         "first_landed_date", "last_landed_date",
         F.coalesce("team_rows_outside", F.lit(0)).cast("long").alias("team_rows_outside"))
+
+
+EVENT_YEARS = (1996, 2023)
+
+
+def event_years(season_segments: DataFrame, first: int = EVENT_YEARS[0], last: int = EVENT_YEARS[1]) -> DataFrame:
+    """The years that held a mid-season event (``event_year``): all from ``first`` to
+    ``last`` but those that the calendar marks as without one. A year that the
+    calendar does not know yet, or no longer, counts."""
+    years = season_segments.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("event_year"))
+    return years.join(season_segments.where(~F.col("event_held")).select("event_year"), "event_year", "left_anti")
+
+
+def award_page_calendar(pages: DataFrame, season_segments: DataFrame) -> DataFrame:
+    """One row per page series and event year, with the fetches made so far.
+
+    A series is a url with ``{}`` in place of its event year. Pages that were never
+    fetched show 0 fetches; ``landed`` means that a fetch brought the page.
+    """
+    year = F.col("event_year").cast("string")
+    series = F.regexp_replace("url", F.concat(F.lit("(?s)^(.*)"), year), F.lit("$1{}"))
+    good = (F.col("status_code") == 200) & F.col("html").isNotNull()
+    fetched = (pages.where(F.contains("url", year))
+               .groupBy(series.alias("series"), "event_year").agg(
+                   F.count("*").alias("fetches"), F.max(good).alias("landed"), F.max("fetched_at").alias("last_fetched_at")))
+    # Every series is laid out over all years and then keeps those of the calendar,
+    # which has one row per year.
+    grid = (fetched.select("series").distinct()
+            .select("series", F.explode(F.sequence(F.lit(EVENT_YEARS[0]), F.lit(EVENT_YEARS[1]))).alias("event_year"))
+            .join(F.broadcast(event_years(season_segments)), "event_year", "left_semi"))
+    return grid.join(fetched, ["series", "event_year"], "left").select(
+        "series", "event_year", F.replace("series", F.lit("{}"), F.col("event_year").cast("string")).alias("url"),
+        F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"), F.coalesce("landed", F.lit(False)).alias("landed"), "last_fetched_at")

@@ -133,6 +133,26 @@ def namesake_report(player_game_logs: DataFrame) -> DataFrame:
         .where(F.col("n_players") > 1))
 
 
+def label_player_links(labels: DataFrame, player_game_logs: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every label with the players it can mean: those who had that name, as it
+    stands or repaired like the labels, in a game-log row of the label's season.
+
+    ``status`` is 'linked' for one candidate, whose id is PLAYER_ID, 'ambiguous' for
+    namesakes and 'none' without a candidate. The names are reduced to one row per
+    player, season and spelling before anything is joined.
+    """
+    named = (player_game_logs.select("PLAYER_ID", event_year("SEASON").alias("Years"),
+                                     F.regexp_replace("PLAYER_NAME", EDGE_SPACE, "").alias("name")).distinct())
+    spellings = (repair_names(named, "name", aliases, "repaired")
+                 .select("PLAYER_ID", "Years", F.explode(F.array("name", "repaired")).alias("Player")).distinct())
+    found = labels.join(spellings, ["Player", "Years"], "left").groupBy("Player", "Years").agg(
+        F.array_sort(F.collect_set("PLAYER_ID")).alias("candidate_ids"))
+    n = F.size("candidate_ids")
+    return found.select(
+        "Player", "Years", F.when(n == 0, "none").when(n == 1, "linked").otherwise("ambiguous").alias("status"),
+        F.when(n == 1, F.get("candidate_ids", 0)).alias("PLAYER_ID"), "candidate_ids")
+
+
 TRAINING_COLUMNS = (FEATURE_TABLE_COLUMNS[:1] + ["SEASON_YEAR"] + FEATURE_TABLE_COLUMNS[1:] + ["AS"])
 
 
@@ -158,7 +178,7 @@ def page_fetch_audit(pages: DataFrame) -> DataFrame:
         F.min("event_year").alias("event_year"),
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(good).alias("good"),
-        F.count_distinct(F.when(good, F.col("html"))).alias("distinct_html"),
+        F.count_distinct(F.when(good, F.sha2("html", 256))).alias("distinct_html"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max(F.when(good, F.col("fetched_at"))).alias("last_good_at"))
         .select("url", "event_year", "fetches", "good",

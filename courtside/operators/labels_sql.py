@@ -30,3 +30,20 @@ SELECT n.raw_name,
        coalesce(a.canonical_name, strip_accents({_spelled('n.raw_name')})) AS repaired_name
 FROM names n LEFT JOIN aliases a ON split_part(n.raw_name, ' ', 1) = a.alias_token
 """
+
+AWARD_PAGE_CALENDAR_SQL = """
+WITH years AS (
+  SELECT CAST(y AS INTEGER) AS event_year FROM range(1996, 2024) t(y)
+  WHERE y NOT IN (SELECT event_year FROM season_segments WHERE NOT event_held)),
+cut AS (
+  SELECT *, length(url) - strpos(reverse(url), reverse(event_year::VARCHAR)) - 3 AS before
+  FROM selection_pages WHERE contains(url, event_year::VARCHAR)),
+fetched AS (
+  SELECT url[:before] || '{}' || url[before + 5:] AS series, event_year, status_code = 200 AND html IS NOT NULL AS good, fetched_at
+  FROM cut)
+SELECT s.series, y.event_year, replace(s.series, '{}', y.event_year::VARCHAR) AS url, count(f.series) AS fetches,
+       coalesce(bool_or(f.good), false) AS landed, max(f.fetched_at) AS last_fetched_at
+FROM (SELECT DISTINCT series FROM fetched) s CROSS JOIN years y
+LEFT JOIN fetched f ON f.series = s.series AND f.event_year = y.event_year
+GROUP BY s.series, y.event_year
+"""

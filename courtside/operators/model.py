@@ -8,8 +8,10 @@ hash of each row's key, so it does not change with partitioning or row order.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -65,20 +67,20 @@ def train_test_split(rows: DataFrame, seed: int = SEED,
     return rows.withColumn("split", F.when(u < train_fraction, F.lit("train")).otherwise(F.lit("test")))
 
 
-def forest_pipeline(**overrides) -> Pipeline:
+def forest_pipeline(features: list[str] = FEATURES, **overrides) -> Pipeline:
     params = dict(FOREST_PARAMS, **overrides)
     return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="features"),
         RandomForestClassifier(labelCol="AS", featuresCol="features", predictionCol="PRED_AS",
                                **params)])
 
 
-def fit_forest(train_rows: DataFrame, **overrides) -> PipelineModel:
+def fit_forest(train_rows: DataFrame, features: list[str] = FEATURES, **overrides) -> PipelineModel:
     """Fit the forest on labelled rows; the rows are persisted for the fit's
     many passes and released afterwards."""
-    data = train_rows.select(*FEATURES, "AS").persist(StorageLevel.MEMORY_AND_DISK)
+    data = train_rows.select(*features, "AS").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forest_pipeline(**overrides).fit(data)
+        return forest_pipeline(features, **overrides).fit(data)
     finally:
         data.unpersist()
 
@@ -117,6 +119,47 @@ def classification_metrics(predictions: DataFrame) -> DataFrame:
         F.try_divide(c("tp").cast("double"), c("tp") + c("fn")).alias("recall_rate"))
 
 
+def selection_backtest(rows: DataFrame, side_by_side: int = 4, **overrides) -> DataFrame:
+    """How the model would have done in every event year with selections: for each, a
+    forest learns from all other years and predicts that year's rows.
+
+    ``rows`` are the model features, stored, as every forest reads them. The years are
+    few and bounded by the calendar; ``side_by_side`` forests are trained at a time, so
+    that the cluster's free tasks of one help another.
+    """
+    years = sorted(r[0] for r in rows.where("AS = 1").select("SEASON_YEAR").distinct().collect())
+    total = rows.count()
+
+    def scored(year: int) -> DataFrame:
+        forest = fit_forest(rows.where(F.col("SEASON_YEAR") != year), **overrides)
+        return predict(forest, rows.where(F.col("SEASON_YEAR") == year)).select("SEASON_YEAR", "AS", "PRED_AS")
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        parts = list(pool.map(inheritable_thread_target(rows.sparkSession)(scored), years))
+    if not parts:
+        parts = [rows.limit(0).select("SEASON_YEAR", "AS", F.lit(0.0).alias("PRED_AS"))]
+    a, p = F.col("AS") == 1.0, F.col("PRED_AS") == 1.0
+    n = F.count("*")
+    return reduce(DataFrame.unionAll, parts).groupBy("SEASON_YEAR").agg(
+        (F.lit(total) - n).alias("n_train"), n.alias("n_rows"), F.count_if(a).alias("n_selected"),
+        F.count_if(a & p).alias("tp"), F.count_if(~a & p).alias("fp"), F.count_if(a & ~p).alias("fn"), F.count_if(~a & ~p).alias("tn"))
+
+
+DEFENSE_FEATURES = ["DREB", "DEF_RATING", "DWS"]
+
+
+def defense_model_trial(split_rows: DataFrame, score_rows: DataFrame, defense: DataFrame) -> DataFrame:
+    """The held-out rows' predictions of two forests that differ only in whether they
+    see the defensive features (``defense``, by name and year; missing values are 0)."""
+    def with_defense(rows: DataFrame) -> DataFrame:
+        return rows.join(defense, KEY, "left").withColumns({x: F.coalesce(x, F.lit(0.0)) for x in DEFENSE_FEATURES})
+
+    train, scored = with_defense(split_rows.where("split = 'train'")), with_defense(score_rows)
+    base = predict(fit_forest(train), scored).withColumnRenamed("PRED_AS", "PRED_BASE")
+    both = predict(fit_forest(train, FEATURES + DEFENSE_FEATURES), base)
+    return both.select(*KEY, "TEAM_ABBREVIATION", "AS", *DEFENSE_FEATURES, "PRED_BASE", F.col("PRED_AS").alias("PRED_DEFENSE"))
+
+
 def prediction_report(predictions: DataFrame) -> DataFrame:
     """Actual and predicted selections, each marked right or wrong, misses first."""
     kept = predictions.where((F.col("AS") == 1.0) | (F.col("PRED_AS") == 1.0))

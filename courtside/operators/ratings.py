@@ -205,14 +205,38 @@ def win_shares(context: DataFrame) -> DataFrame:
         "PLAYER_ID", "SEASON", "Marginal_Offense", "Marginal_PPW", "WS")
 
 
+def defensive_ratings(box_with_season: DataFrame) -> DataFrame:
+    """Mean points allowed per 100 possessions (DEF_RATING) over a player season's box scores."""
+    return box_with_season.groupBy("PLAYER_ID", "SEASON").agg(exact_avg("DEF_RATING").alias("DEF_RATING"))
+
+
+def total_win_shares(context: DataFrame, defense: DataFrame) -> DataFrame:
+    """Win shares for both ends of the floor, per player season with minutes.
+
+    The defensive half credits a player with the possessions that the team defended
+    during the player's minutes, at the points saved against 1.08 times the league's points
+    per possession, in wins. DEF_RATING counts points per 100 possessions, so the league
+    is measured per possession too (VOP). A missing half leaves the total missing.
+    """
+    rated = (rating_terms(context.where(c("MIN") > 0)).join(defense, ["PLAYER_ID", "SEASON"], "left")
+             .withColumn("DEF_POSS", c("PACE_TM") * c("MIN_TM") / 240))
+    saved = div("MIN", "MIN_TM") * c("DEF_POSS") * (1.08 * c("VOP") - c("DEF_RATING") / 100)
+    per_win = 0.32 * c("PPG_LG") * div("PACE_TM", "PACE_LG")
+    return (rated.withColumn("DWS", div(saved, per_win))
+            .select("PLAYER_ID", "SEASON", "PLAYER_NAME", "TEAM_ID", "DEF_RATING", "DEF_POSS", "DWS", c("WS").alias("OWS"),
+                    (c("WS") + c("DWS")).alias("TOTAL_WS")))
+
+
 def advanced_stats(context: DataFrame, sort: bool = True) -> DataFrame:
     """The ratings table: PER and offensive win shares per rated player season
     (MIN > 0), best win shares first. Both ratings come from the same context
     row, so no rating is joined back to another."""
     rated = with_per(rating_terms(context)).select("PLAYER_NAME", "PLAYER_ID", "SEASON", "PER", "WS")
-    if sort:
-        rated = rated.orderBy(F.desc_nulls_last("WS"), "SEASON", "PLAYER_ID")
-    return rated
+    return best_first(rated) if sort else rated
+
+
+def best_first(ratings: DataFrame) -> DataFrame:
+    return ratings.orderBy(F.desc_nulls_last("WS"), "SEASON", "PLAYER_ID")
 
 
 def ws_leaderboard(ratings: DataFrame) -> DataFrame:

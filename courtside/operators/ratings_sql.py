@@ -5,7 +5,8 @@ the game-log and box-score fragments. Used by the tests to check the Spark jobs.
 from __future__ import annotations
 
 from courtside.operators.box_scores_sql import (BOX_SCORES_WITH_SEASON_CTE, CHECKED_RESPONSES_CTE,
-                                                PLAYER_BOX_SCORES_CTE, TEAM_BOX_SCORES_CTE)
+                                                PLAYER_BOX_SCORES_CTE, PLAYER_DEFENSE_CTE,
+                                                TEAM_BOX_SCORES_CTE)
 from courtside.operators.game_logs_sql import (CLEAN_GAME_LOGS_CTE, GAME_LOG_UPSERT_CTE,
                                                PLAYER_LOG_UPSERT_CTE, PLAYER_SEGMENT_TOTALS_CTE,
                                                TEAM_SEGMENT_TOTALS_CTE, TOTALS)
@@ -172,3 +173,19 @@ FULL JOIN (SELECT SEASON, count(*) AS rated, count(*) FILTER (WHERE PER IS NULL)
 """)
 PLAYER_SEASON_RATES_SQL = _q("SELECT * FROM player_season_rates")
 FEATURE_TABLE_SQL = _q("SELECT * FROM feature_table")
+TOTAL_WIN_SHARES_SQL = f"""
+WITH {RATING_BASE_CTE}, {PLAYER_DEFENSE_CTE},
+defense AS (
+  SELECT d.PLAYER_ID, g.SEASON, avg(d.DEF_RATING) AS DEF_RATING
+  FROM player_defense d JOIN clean_game_logs g ON d.GAME_ID = g.GAME_ID AND d.TEAM_ID = g.TEAM_ID
+  GROUP BY d.PLAYER_ID, g.SEASON),
+rated AS (
+  SELECT c.*, d.DEF_RATING, c.PACE_TM * c.MIN_TM / 240 AS DEF_POSS
+  FROM player_context c LEFT JOIN defense d ON c.PLAYER_ID = d.PLAYER_ID AND c.SEASON = d.SEASON
+  WHERE c.MIN > 0),
+halves AS (
+  SELECT r.*, w.WS AS OWS, {d(d('r.MIN', 'r.MIN_TM') + ' * DEF_POSS * (1.08 * r.VOP - DEF_RATING / 100)',
+                             '0.32 * r.PPG_LG * ' + d('r.PACE_TM', 'r.PACE_LG'))} AS DWS
+  FROM rated r JOIN win_shares w ON r.PLAYER_ID = w.PLAYER_ID AND r.SEASON = w.SEASON)
+SELECT PLAYER_ID, SEASON, PLAYER_NAME, TEAM_ID, DEF_RATING, DEF_POSS, DWS, OWS, OWS + DWS AS TOTAL_WS FROM halves
+"""

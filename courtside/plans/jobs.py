@@ -6,12 +6,14 @@ the stored rows."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.operators import box_scores, calendar, game_logs, labels, model, pca, quality, ratings
 from courtside.plans import forecast
 from courtside.plans.season import SeasonPlan
 from courtside.session import materialize, new_workspace
 from courtside.sources import csv, ingest
+from courtside.sources.current import CurrentLog
 from courtside.sources.tables import Feeds
 
 
@@ -30,14 +32,23 @@ def clean_game_logs(spark: SparkSession, root: str) -> DataFrame:
     return materialize(_plan(spark, root).clean_logs, "clean-game-logs")
 
 
+def _merged_by_month(spark: SparkSession, logs: DataFrame, columns: list[str], entity: str) -> DataFrame:
+    """The stored current table after the pulls of each month were merged in turn."""
+    stored = CurrentLog(spark, new_workspace(spark, "current-log"), logs.schema, columns, entity)
+    month = F.date_trunc("month", "ingested_at")
+    for (landed,) in logs.select(month.alias("month")).distinct().orderBy("month").collect():
+        stored.merge(logs.where(month == F.lit(landed)))
+    return stored.rows()
+
+
 def game_log_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current team game log: the latest landed version of each team game."""
-    return game_logs.game_log_upsert(Feeds(spark, root).game_logs)
+    return _merged_by_month(spark, Feeds(spark, root).game_logs, game_logs.GAME_LOG_UPSERT_COLUMNS, "TEAM_ID")
 
 
 def player_log_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current player game log: the latest landed version of each player line."""
-    return game_logs.player_log_upsert(Feeds(spark, root).player_game_logs)
+    return _merged_by_month(spark, Feeds(spark, root).player_game_logs, game_logs.PLAYER_LOG_UPSERT_COLUMNS, "PLAYER_ID")
 
 
 def player_segment_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -140,8 +151,9 @@ def win_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advanced_stats(spark: SparkSession, root: str) -> DataFrame:
-    """The ratings table (PER and offensive win shares), best win shares first."""
-    return ratings.advanced_stats(_plan(spark, root).player_context)
+    """The ratings table (PER and offensive win shares), stored best win shares first."""
+    rated = ratings.advanced_stats(_plan(spark, root).player_context)
+    return ratings.best_first(materialize(rated, "advanced-stats"))
 
 
 def ws_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -149,6 +161,11 @@ def ws_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return ratings.ws_leaderboard(_plan(spark, root).ratings)
 
 
+def total_win_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Offensive and defensive win shares per player season."""
+    return _plan(spark, root).total_win_shares
+
+
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per season: team seasons, rated players, missing ratings, mean PER, WS range."""
     p = _plan(spark, root)
@@ -162,7 +179,8 @@ def player_season_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The 19-column player season table of totals, mean rates and ratings."""
-    return materialize(_plan(spark, root).features, "feature-table").orderBy("SEASON", "PLAYER_ID")
+    order = ["SEASON", "PLAYER_ID"]
+    return materialize(_plan(spark, root).features.orderBy(*order), "feature-table").orderBy(*order)
 
 
 # Labels ------------------------------------------------------------------------
@@ -204,6 +222,12 @@ def label_coverage(spark: SparkSession, root: str) -> DataFrame:
     return labels.label_coverage(p.selection_labels, p.features)
 
 
+def label_player_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every selection label with the player it names, or its candidates."""
+    p = _plan(spark, root)
+    return labels.label_player_links(p.selection_labels, p.feeds.player_game_logs, p.feeds.name_aliases)
+
+
 def namesake_report(spark: SparkSession, root: str) -> DataFrame:
     """Names held by more than one player id in a season."""
     return labels.namesake_report(Feeds(spark, root).player_game_logs)
@@ -219,6 +243,12 @@ def page_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
     return labels.page_fetch_audit(Feeds(spark, root).selection_pages)
 
 
+def award_page_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every award page that should exist, with its fetches and whether it landed."""
+    f = Feeds(spark, root)
+    return calendar.award_page_calendar(f.selection_pages, f.season_segments)
+
+
 # Quality ---------------------------------------------------------------------------
 def game_log_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per season: repeated rows, missing or bad dates, short ids, unplayed games."""
@@ -274,6 +304,17 @@ def season_predictions(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).predictions
 
 
+def selection_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Right and wrong predictions of each event year by a model of all other years."""
+    return model.selection_backtest(model.model_features(_plan(spark, root).training))
+
+
+def defense_model_trial(spark: SparkSession, root: str) -> DataFrame:
+    """The held-out season's predictions with and without defensive features."""
+    p = _plan(spark, root)
+    return model.defense_model_trial(p.split_rows, p.score_rows, p.defense_features)
+
+
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts, accuracy, precision and recall of the predictions."""
     return model.classification_metrics(_plan(spark, root).predictions)

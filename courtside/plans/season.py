@@ -124,6 +124,12 @@ class SeasonPlan:
         """The ratings table, unsorted (sorting is for output only)."""
         return ratings.advanced_stats(self.player_context, sort=False)
 
+    @cached_property
+    def total_win_shares(self) -> DataFrame:
+        rows = box_scores.player_rows(self.chosen_responses, ("DEF_RATING",))
+        defense = ratings.defensive_ratings(box_scores.box_scores_with_season(rows, self.clean_logs))
+        return ratings.total_win_shares(self.player_context, defense)
+
     @cached_property
     def rates(self) -> DataFrame:
         return features.player_season_rates(self.box_with_season)
@@ -179,6 +185,15 @@ class SeasonPlan:
     def predictions(self) -> DataFrame:
         return model.season_predictions(self.forest, self.score_rows)
 
+    @cached_property
+    def defense_features(self) -> DataFrame:
+        """Defensive rebounds, rating and win shares of the labelled player seasons."""
+        rebounds = self.player_totals.select("PLAYER_ID", "SEASON", (F.col("REB") - F.col("OREB")).cast("double").alias("DREB"))
+        shares = self.total_win_shares.select("PLAYER_ID", "SEASON", "DEF_RATING", "DWS")
+        return materialize(
+            self.training.select(*model.KEY, "PLAYER_ID", "SEASON").join(rebounds, ["PLAYER_ID", "SEASON"], "left")
+            .join(shares, ["PLAYER_ID", "SEASON"], "left").select(*model.KEY, *model.DEFENSE_FEATURES), "defense-features")
+
     # Principal components -----------------------------------------------------------
     @cached_property
     def z_rows(self) -> DataFrame:

@@ -63,7 +63,7 @@ def test_reasons(responses):
 @pytest.mark.parametrize("text, reason", [  # made-up bodies at the edge of valid JSON
     (body("1"), None), (f" \n{body('1')}\t", None),
     (body("1") + body("1"), "not_json"), (f"{body('1')},{body('1')}", "not_json"), (body("1") + " junk }", "not_json"),
-    (body("1") + "] }", "not_json"), (body("1").replace('"', "'"), "not_json"), (f"[{body('1')}]", "not_json"),
+    (body("1") + "] }", "not_json"), (body("1") + ",0]", "not_json"), (body("1") + ',{"digest":"0"}]', "not_json"), (body("1").replace('"', "'"), "not_json"), (f"[{body('1')}]", "not_json"),
     ('"{}"', "not_json"), ("{}", "no_rows"), ('{"resultSets": "x"}', "no_rows"), ('{"resultSets": {"a": 1}}', "no_rows"),
     ('{"resultSets": [1, 2]}', "no_rows"), ("\f", "no_body"), ("\u00a0", "no_body"), ("", "no_body")])
 def test_reason_of_odd_bodies(responses, text, reason):

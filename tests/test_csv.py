@@ -23,3 +23,10 @@ def test_csv_keeps_white_space_at_the_edges(spark, tmp_path):
     schema = T.StructType([T.StructField("name", T.StringType())])
     df = spark.createDataFrame([(" AB ",), ("",), (None,)], schema)
     assert {r[0] for r in csv_round_trip(spark, df, f"{tmp_path}/t", schema).collect()} == {" AB ", "", None}
+
+
+def test_csv_tells_the_null_marker_from_its_text(spark, tmp_path):
+    schema = T.StructType([T.StructField("name", T.StringType())])
+    texts = {None, "\\N", "\\\\N", "\\", "\\x", "a\\N"}
+    df = spark.createDataFrame([(t,) for t in texts], schema)
+    assert {r[0] for r in csv_round_trip(spark, df, f"{tmp_path}/t", schema).collect()} == texts

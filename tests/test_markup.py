@@ -171,3 +171,14 @@ def test_script_and_comment_openers_inside_each_other(spark):
     page = '<script>var a="<!--";</script><p>one</p><!-- <script> --><p>two</p>'
     df = spark.createDataFrame([(page,)], "html string")
     assert df.select(markup.visible_markup("html")).first()[0] == "<p>one</p><p>two</p>"
+
+
+def test_nested_tables_and_lists(spark):
+    # Made-up page: a table inside a row of the first roster, a list inside the note.
+    page = ("<table><tr><td>Score</td></tr></table>"
+            "<table><tr><td>Ann</td><td><table><tr><td>inner</td></tr></table></td></tr><tr><td>Bo</td></tr></table>"
+            "<ul><li>Other<li>Did not play: <a>Cy</a><ul><li><a>Di</a></li></ul> and <a>Ed</a></li><li><a>Flo</a></li></ul>")
+    pages = spark.createDataFrame([(1, 2001, 200, page)], "page_id long, event_year int, status_code int, html string")
+    found = {(r.table_no, r.name) for r in roster_extract(pages).collect()}
+    assert {(2, "Ann"), (2, "Bo"), (3, "inner")} <= found and (3, "Bo") not in found
+    assert {r.name for r in note_link_extract(pages).collect()} == {"Cy", "Di", "Ed"}

@@ -4,6 +4,8 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from courtside.operators import model, pca
 from courtside.operators.model import FEATURES
 
@@ -105,3 +107,22 @@ def test_forest_learns_a_separable_rule(spark):
     forest = model.fit_forest(df, numTrees=20, maxDepth=8)
     scored = model.predict(forest, df).toPandas()
     assert (scored.PRED_AS == scored.AS).mean() > 0.9
+
+
+def test_backtest_holds_every_year_with_selections_out(spark):
+    rows = spark.createDataFrame(_rows(400) + [("Nobody", 2010, "T", 0.0, *[0.0] * len(FEATURES))], SCHEMA)
+    found = {r.SEASON_YEAR: r for r in model.selection_backtest(rows, numTrees=5).collect()}
+    assert set(found) == set(range(2000, 2005))
+    for r in found.values():
+        assert r.n_train + r.n_rows == 401 and r.tp + r.fn == r.n_selected and r.tp + r.fp + r.fn + r.tn == r.n_rows
+    assert sum(r.tp for r in found.values()) > 0.5 * sum(r.n_selected for r in found.values())
+
+
+def test_defensive_features_reach_only_the_second_forest(spark):
+    # The label follows the defensive features alone, which the first forest can't see.
+    rows = [(name, year, "T", float(i % 4 == 0), *[1.0] * len(FEATURES)) for i, (name, year, *_) in enumerate(_rows(200))]
+    data = spark.createDataFrame(rows, SCHEMA)
+    defense = data.where("PLAYER_NAME != 'P0000'").selectExpr("PLAYER_NAME", "SEASON_YEAR", "AS * 5 DREB", "AS DEF_RATING", "cast(null as double) DWS")
+    found = model.defense_model_trial(data.withColumn("split", F.lit("train")), data, defense).collect()
+    assert len(found) == 200 and all(r.PRED_BASE == 0 and r.DWS == 0 for r in found)
+    assert sum(r.PRED_DEFENSE == r.AS for r in found) >= 199

@@ -53,6 +53,8 @@ CASES = {
     "namesake_report": qsql.NAMESAKE_REPORT_SQL,
     "page_fetch_audit": qsql.PAGE_FETCH_AUDIT_SQL,
     "game_log_csv_roundtrip": gsql.CLEAN_GAME_LOGS_SQL,
+    "award_page_calendar": lsql.AWARD_PAGE_CALENDAR_SQL,
+    "total_win_shares": rsql.TOTAL_WIN_SHARES_SQL,
     "season_calendar": qsql.SEASON_CALENDAR_SQL,
     "normalize_names": lsql.NORMALIZE_NAMES_SQL,
 }
