@@ -175,9 +175,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             tested = tested.unionAll(more)
             links = links.unionAll(confirmed(more, texts, shingle_words, percent))
             components = connected_components(links)
-        # All possible pairs of the other keys have been compared.
-        unfinished = found.where("cut").select(F.col("key").alias("unfinished")).distinct()
-        members, most = members.join(unfinished, members["key"] == unfinished["unfinished"], "left_semi"), most * MORE_PAIRS
+        # All possible pairs of the key's other components have been compared.
+        unfinished = found.where("cut").select("key", F.explode(F.array("one", "other")).alias("component")).distinct()
+        members, most = members.join(unfinished, ["key", "component"], "left_semi"), most * MORE_PAIRS
 
     joined = components.join(nodes.select("node", "set_id", "smallest"), "node")
     lowest = materialize(joined.groupBy("component").agg(F.min("smallest").alias("lowest")), "component-ids")
@@ -193,8 +193,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members (``key``, ``node``, ``component``) of the keys that still join
     different components; of keys with the same members, one."""
-    placed = (members.select("key", "node").join(components, "node", "left")
-              .select("key", "node", F.coalesce("component", "node").alias("component")))
+    placed = materialize(members.select("key", "node").join(components, "node", "left")
+                         .select("key", "node", F.coalesce("component", "node").alias("component")), "placed-members")
     split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
                                        F.bit_xor(F.xxhash64("node")).alias("together"))
              .where("low < high").groupBy("low", "high", "n", "together").agg(F.min("key").alias("open"))
@@ -204,8 +204,8 @@ def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
 
 def pairs_between_components(members: DataFrame, nodes: DataFrame, percent: int, most: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of a key's members that lie in different components and
-    may be similar enough: of each two components, the ``most`` likely ones that a
-    block holds, with ``cut`` where it held more.
+    may be similar enough: of each two components (``one``, ``other``), the ``most``
+    likely ones that a block holds, with ``cut`` where it held more.
 
     A key's members are dealt over blocks, and every two blocks meet in a group of
     their own, so no group grows with the key."""
@@ -214,7 +214,7 @@ def pairs_between_components(members: DataFrame, nodes: DataFrame, percent: int,
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("key", "node", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     return (dealt.join(nodes.select("node", "n_shingles", "sketch"), "node")
-            .groupBy("key", "low", "high").applyInArrow(likely_pairs(percent, most), "key long, a long, b long, cut boolean"))
+            .groupBy("key", "low", "high").applyInArrow(likely_pairs(percent, most), "key long, one long, other long, a long, b long, cut boolean"))
 
 
 def folded(sketches: np.ndarray, words: int) -> np.ndarray:
@@ -267,8 +267,9 @@ def likely_pairs(percent: int, most: int) -> Callable[[pa.Table], pa.Table]:
                                differ[x, y] / (size[i] + size[j]), np.minimum(node[i], node[j]), np.maximum(node[i], node[j]),
                                np.zeros(len(x), bool)]
                         found = best(new if found is None else [np.concatenate(both) for both in zip(found, new)])
-        a, b, cut = found[3:] if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))
-        return pa.table({"key": pa.array(np.full(len(a), group["key"][0].as_py(), np.int64)), "a": a, "b": b, "cut": cut})
+        one, other, _, a, b, cut = found or [np.empty(0, np.int64)] * 5 + [np.empty(0, bool)]
+        key = np.full(len(a), group["key"][0].as_py(), np.int64)
+        return pa.table({"key": key, "one": one, "other": other, "a": a, "b": b, "cut": cut})
     return compare
 
 
