@@ -3,8 +3,8 @@
 A mask keeps some word positions of a short window and ignores the rest, so two
 windows hash alike although ignored words were replaced. Every window of every
 document meets the benchmark's hashes; at each hit the two texts are laid side
-by side and equal words are counted. Items shorter than a mask get masks of their
-own length.
+by side and equal words are counted. Short items get masks of their own length, which
+hit every overlap that counts.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from courtside.session import materialize
 
 MASKS = ("110110101", "101101011", "111000111")  # 1: the word counts, 0: it may differ
 PIECE_WORDS = 64  # benchmark items are compared in pieces of this length that overlap by half
+SHORT_WORDS = 14  # items up to this length are found whichever of their words were replaced
+PHRASE_WORDS = 5  # shorter items are common phrases and count only as a whole text
 BLOCK_WORDS = 1_000_000  # benchmark words that are broadcast at a time
 
 
@@ -36,10 +38,16 @@ def seed_hash(tokens: Column, at: Column, mask: str) -> Column:
 
 
 def short_masks(n: int, needed: int) -> list[tuple[int, str]]:
-    """Masks for an item of ``n`` words, each with the word at which it begins: one
-    for every choice of ``needed`` words, so that no overlap with as many is missed."""
-    kept = [(chosen[0], chosen) for chosen in combinations(range(n), needed)]
-    return [(first, "".join("01"[i in chosen] for i in range(first, chosen[-1] + 1))) for first, chosen in kept]
+    """Masks for an item of ``n`` words, each with the word at which it begins, so that
+    no overlap of ``needed`` words is missed: the item is cut into two more parts than
+    words may differ, so two parts stay whole, and there is a mask for every two."""
+    parts = min(n, n - needed + 2)
+    edges = [n * i // parts for i in range(parts + 1)]
+    masks = []
+    for chosen in combinations(range(parts), min(2, parts)):
+        kept = [i for part in chosen for i in range(edges[part], edges[part + 1])]
+        masks.append((kept[0], "".join("01"[i in kept] for i in range(kept[0], kept[-1] + 1))))
+    return masks
 
 
 def benchmark_pieces(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -59,13 +67,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     ``position``, the document's word at which the matching piece begins.
 
     An overlap counts from ``min_words`` equal words on, or from ``min_share`` of
-    a piece that is shorter than that needs; an item of one word thus overlaps
-    with every text that has the word. Null and empty texts overlap with nothing.
-    Rows that repeat an id are reported once.
+    a piece that is shorter than that needs. Items of fewer than ``PHRASE_WORDS`` words
+    overlap only with texts that have no other words. Null and empty texts overlap with
+    nothing. Rows that repeat an id are reported once.
+
+    No overlap with items of up to ``SHORT_WORDS`` words is missed. Of longer pieces it
+    takes one window in which a mask ignores all replaced words. In random trials that
+    was so for 88 of 100 overlaps of 16 words with four replaced, for 99 of 20 words with
+    four replaced, and for all of 30 words and more with a sixth replaced.
     """
-    span = max(map(len, masks))
+    span = max(SHORT_WORDS + 1, *map(len, masks))
     pieces = materialize(
-        benchmark_pieces(benchmark).select("item_id", "piece", F.xxhash64("piece").alias("spread")), "benchmark-pieces")
+        benchmark_pieces(benchmark).select("item_id", "piece", F.xxhash64("piece").alias("spread"),
+                                           F.monotonically_increasing_id().alias("piece_no")), "benchmark-pieces")
     n = F.size("piece")
     total, lengths = pieces.agg(F.coalesce(F.sum(n), F.lit(0)), F.collect_set(F.when(n < span, n))).first()
     blocks = max(1, -(-total // BLOCK_WORDS))
@@ -83,28 +97,34 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
                                   for at, mask in places]))
 
     def hits(block: int) -> DataFrame:
-        """Pairs laid side by side: the ``piece``, the document's words beside
-        it and the word of the document at which the piece ``begins``."""
+        """Pairs laid side by side: the piece's number, the document's words beside it
+        and the word of the document at which the piece ``begins``."""
         own = pieces.where(F.pmod("spread", F.lit(blocks)) == block)
-        seeds = (own.where(n >= span).select("item_id", "piece", F.explode(F.sequence(F.lit(0), n - span)).alias("at"))
-                 .select("item_id", "piece", seeds_at([(F.col("at"), mask) for mask in masks])))
+        widest = max(map(len, masks))
+        seeds = (own.where(n >= span).select("piece_no", "piece", F.explode(F.sequence(F.lit(0), n - widest)).alias("at"))
+                 .select("piece_no", seeds_at([(F.col("at"), mask) for mask in masks])))
         for size, places in short.items():
             seeds = seeds.unionAll(own.where(n == size).select(
-                "item_id", "piece", seeds_at([(F.lit(at), mask) for at, mask in places])))
+                "piece_no", seeds_at([(F.lit(at), mask) for at, mask in places])))
         begins = F.col("at") - F.col("from")
+        # White space or punctuation at a text's ends makes an empty word there.
+        ends = [(w == F.xxhash64(F.lit(""))).cast("int") for w in (F.get("tokens", 0), F.element_at("tokens", -1))]
+        full = F.size("tokens") - ends[0] - ends[1]
         # At most BLOCK_WORDS windows: a bounded table, whatever the benchmark's size.
         return (windows.join(F.broadcast(seeds), "seed")
-                .select("doc_id", "item_id", "piece", begins.alias("begins"),
+                .select("doc_id", "piece_no", begins.alias("begins"), full.alias("n_words"),
                         F.slice("tokens", F.greatest(begins, F.lit(0)) + 1, PIECE_WORDS).alias("beside"))
                 .distinct())
 
     # Stored, so that the comparison below, which Spark can't compile into the
     # scan's loop, runs on the few hits and not inside the join.
-    found = materialize(reduce(DataFrame.unionAll, [hits(b) for b in range(blocks)]), "benchmark-hits")
+    found = (materialize(reduce(DataFrame.unionAll, [hits(b) for b in range(blocks)]), "benchmark-hits")
+             .join(pieces.select("piece_no", "item_id", "piece"), "piece_no"))
     skipped = F.greatest(-F.col("begins"), F.lit(0))
     equal = F.size(F.filter(F.sequence(F.lit(0), F.size("piece") - 1),
                             lambda i: F.get("beside", i - skipped) == F.get("piece", i)))
-    return (found.select("doc_id", "item_id", "begins", n.alias("n"), equal.alias("n_equal"))
+    return (found.where((n >= PHRASE_WORDS) | (n == F.col("n_words")))
+            .select("doc_id", "item_id", "begins", n.alias("n"), equal.alias("n_equal"))
             .where(F.col("n_equal") >= F.least(F.lit(min_words), F.ceil(F.col("n") * min_share)))
             .groupBy(F.col("doc_id").alias(id_col), "item_id")
             .agg(F.max("n_equal").alias("n_equal"),

@@ -40,6 +40,9 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, epochs: float = 1.0,
     return sized.select("source", (F.col("weight") / total[1] * total[0] * epochs / F.col("n")).alias("rate"))
 
 
+LARGEST_DRAW = 64.0  # larger rates are the sum of several draws with equal means
+
+
 def poisson_steps(rate):
     """Distribution function of a Poisson variable at 0, 1, 2, ... as an array
     that ends where the rest of the probability is below double precision."""
@@ -65,16 +68,23 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     """
     rates = materialize(
         repetition_rates(docs, weights, epochs, source_col)
-        .select(F.col("source").alias("rated"), poisson_steps(F.col("rate")).alias("steps")), "mixing-rates")
+        .withColumn("draws", F.greatest(F.ceil(F.col("rate") / LARGEST_DRAW), F.lit(1).cast("long")))
+        .select(F.col("source").alias("rated"), "draws", poisson_steps(F.col("rate") / F.col("draws")).alias("steps")), "mixing-rates")
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    uniform = F.shiftrightunsigned("draw", 11) * F.lit(2.0 ** -53)
+
+    def drawn_copies(draw):
+        uniform = F.shiftrightunsigned(draw, 11) * F.lit(2.0 ** -53)
+        return F.size(F.filter("steps", lambda step: step <= uniform)).cast("long")
+
+    further = F.aggregate(F.sequence(F.lit(2).cast("long"), F.col("draws")), F.lit(0).cast("long"),
+                          lambda copies, i: copies + drawn_copies(F.xxhash64("draw", i)))
+    copies = drawn_copies(F.col("draw")) + F.when(F.col("draws") > 1, further).otherwise(0)
     kept = [c for c in docs.columns if c != "copy_no"]
     drawn = (docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
                          F.col(source_col).alias("drawn_from"), key.alias("draw"))
              .join(rates, F.col("drawn_from").eqNullSafe(F.col("rated")))
-             .select("row", "draw", F.size(F.filter("steps", lambda step: step <= uniform)).alias("copies"))
-             .where("copies > 0")
-             .select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_no")))
+             .select("row", "draw", copies.alias("copies")).where("copies > 0")
+             .select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy_no")))
     place = F.xxhash64(F.lit(seed + 1), F.col("draw"), F.col("copy_no"))
     return (drawn.withColumn("place", place).repartition("place").sortWithinPartitions("place")
             .select("row.*", "copy_no"))

@@ -139,24 +139,28 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, docs):
 
 
 def test_short_benchmark_items_match_all_windows(spark):
-    """Items of 1 to 8 words, with words replaced or cut off at a text's ends."""
+    """Items of 1 to 14 words, with words replaced or cut off at a text's ends; the
+    shortest match only as a whole text."""
     rng = random.Random(5)
     draw = lambda n: [rng.choice("abcdefgh") for _ in range(n)]
-    items = {n: draw(n) for n in range(1, 9)}
+    items = {n: draw(n) for n in range(1, 15)}
     texts = {i: draw(rng.randint(0, 12)) for i in range(300)}
+    for n, item in items.items():
+        for i, away in enumerate(itertools.combinations(range(n), n - min(12, math.ceil(0.8 * n)))):
+            texts[2000 + 100 * n + i] = ["z"] * (i % 3) + ["y" if k in away else w for k, w in enumerate(item)] + ["z"] * (i % 2)
     texts |= {1000 + n: ["x", *item, "y"] for n, item in items.items()}
     want = {}
     for doc, text in texts.items():
         for n, item in items.items():
             equal = [(sum(0 <= b + i < len(text) and text[b + i] == w for i, w in enumerate(item)), -b)
                      for b in range(-n, len(text) + 1)]
-            if max(equal)[0] >= math.ceil(0.8 * n):
+            if max(equal)[0] >= min(12, math.ceil(0.8 * n)) and (n >= 5 or text == item):
                 want[doc, n] = max(equal)
     found = decontaminate.benchmark_overlaps(
         spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string"),
         spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string"))
     assert {(r.doc_id, r.item_id): (r.n_equal, -r.position) for r in found.collect()} == want
-    assert {(1000 + n, n) for n in items} <= set(want)
+    assert {(1000 + n, n) for n in items if n >= 5} <= set(want) and (2100, 1) in want
 
 
 def test_mixing_reaches_the_target_shares(spark, docs):
@@ -164,11 +168,29 @@ def test_mixing_reaches_the_target_shares(spark, docs):
     weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 1.0), ("gone", 5.0)], "source string, weight double")
     got = {r.source: r["count"] for r in mixing.mix_sources(big, weights).groupBy("source").count().collect()}
     assert abs(got["a"] - 1500) < 150 and abs(got["b"] - 3000) < 250 and abs(got[None] - 1500) < 400
+    # One document that weighs as much as all others.
+    lone = big.withColumn("source", F.when(F.col("doc_id") == 0, "a").otherwise("b"))
+    got = {r.source: r["count"] for r in mixing.mix_sources(lone, mixing.tempered_weights(lone, 0.0), epochs=50.0).groupBy("source").count().collect()}
+    assert abs(got["a"] - 150_000) < 2000 and abs(got["b"] - 150_000) < 2000
     again = mixing.mix_sources(docs, mixing.tempered_weights(docs), seed=4)
     assert again.columns == [*docs.columns, "copy_no"]
     assert rows(again) == rows(mixing.mix_sources(docs, mixing.tempered_weights(docs), seed=4))
 
 
+def test_copies_invert_the_poisson_distribution(docs):
+    """Each document's copies are the first count whose probability passes its draw."""
+    some = docs.where("doc_id < 60")
+    rates = {r.source: r.rate for r in mixing.repetition_rates(some, mixing.tempered_weights(some, 2.0), 3.0).collect()}
+    want = Counter()
+    for r in some.select("doc_id", "source", F.xxhash64(F.lit(7), "doc_id", "text").alias("draw")).collect():
+        uniform, below, k = (r.draw % 2**64 >> 11) * 2.0**-53, 0.0, 0
+        while (below := below + math.exp(-rates[r.source]) * rates[r.source] ** k / math.factorial(k)) <= uniform:
+            k += 1
+        want[r.doc_id] = k
+    got = mixing.mix_sources(some, mixing.tempered_weights(some, 2.0), 3.0, seed=7)
+    assert Counter(r.doc_id for r in got.collect()) == +want
+
+
 def test_token_counts_match_an_independent_tokenizer(docs):
     from tokenizers import Tokenizer, models
 
