@@ -9,11 +9,15 @@ input rewrites identical tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators import features, game_logs, labels, model, ratings
 from courtside.operators.box_scores import box_scores_with_season
+from courtside.plans.season import SeasonPlan
 from courtside.sources.csv import read_csv, write_csv
 from courtside.sources.tables import Feeds
 from courtside.streaming.box_scores import BoxScoreStore
@@ -23,6 +27,9 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("AS", T.DoubleType()), T.StructField("PRED_AS", T.DoubleType()),
     T.StructField("CORRECT_PRED", T.StringType())])
 
+EARLY_FORECAST_SCHEMA = ("weeks_before int, PLAYER_NAME string, PLAYER_ID long, TEAM_ABBREVIATION string, GP long, PTS long, "
+                         "PER double, WS double, AS double, PRED_AS double")
+
 
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
@@ -71,3 +78,23 @@ def run_selection_forecast(spark: SparkSession, root: str, out_root: str,
         model.season_predictions(forest, rows.where("part = 'score'")))
     write_csv(report, f"{out}/prediction_report", single_file=True)
     return read_csv(spark, f"{out}/prediction_report", REPORT_SCHEMA)
+
+
+def early_forecast(plan: SeasonPlan, weeks_before: tuple[int, ...] = (0, 4, 8)) -> DataFrame:
+    """The held-out season's forecast from the games up to the break and up to some weeks
+    before it, one row per number of weeks and player.
+
+    Every forecast has its own totals, ratings and forest, all as of the same week of
+    each season, so the model learns from seasons as short as the one it scores.
+    """
+    parts = []
+    for weeks in weeks_before:
+        early = plan.before_break(weeks)
+        known = early.training.select(*model.KEY, "PLAYER_ID", "GP", "PTS", "PER", "WS")
+        if early.score_rows.isEmpty() or early.split_rows.where("split = 'train'").isEmpty():
+            continue  # too early in the season for any player to be rated
+        parts.append(early.predictions.join(known, model.KEY).select(
+            F.lit(weeks).alias("weeks_before"), "PLAYER_NAME", "PLAYER_ID", "TEAM_ABBREVIATION", "GP", "PTS", "PER", "WS", "AS", "PRED_AS"))
+    if not parts:
+        return plan.feeds.spark.createDataFrame([], EARLY_FORECAST_SCHEMA)
+    return reduce(DataFrame.unionAll, parts)

@@ -383,6 +383,11 @@ def selection_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.run_selection_forecast(spark, root, new_workspace(spark, "selection-forecast"))
 
 
+def early_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of the held-out season as of the break, and four and eight weeks before it."""
+    return forecast.early_forecast(_plan(spark, root))
+
+
 def season_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Season labels and event years checked against the calendar, with landed rows."""
     f = Feeds(spark, root)

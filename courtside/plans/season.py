@@ -10,6 +10,7 @@ table (split, fit, scoring, standardising).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,22 @@ class SeasonPlan:
                   event_years: tuple[int, ...] | None = None) -> "SeasonPlan":
         return cls(Feeds(spark, root), event_years)
 
+    def before_break(self, weeks: int) -> "SeasonPlan":
+        """The same tables as they would have been ``weeks`` weeks before each season's
+        break: later games count nowhere, those of cleaned logs included. The parsed
+        responses and the labels don't depend on the date and are shared."""
+        feeds = replace(self.feeds)
+        feeds.season_segments = self.feeds.season_segments.withColumn(
+            "last_pre_break_date", F.date_sub("last_pre_break_date", 7 * weeks))
+        plan = SeasonPlan(feeds, self.event_years)
+        cutoffs = feeds.season_segments.select(F.col("season").alias("SEASON"), "last_pre_break_date")
+        # The calendar has one row per season, so it is broadcast.
+        plan.clean_logs = (self.clean_logs.join(F.broadcast(cutoffs), "SEASON", "left")
+                           .where(F.coalesce(F.col("GAME_DATE") <= F.col("last_pre_break_date"), F.lit(True)))
+                           .select(*self.clean_logs.columns))
+        plan.parsed_responses, plan.selection_labels = self.parsed_responses, self.selection_labels
+        return plan
+
     def _kept(self, df: DataFrame) -> DataFrame:
         if self.event_years is None:
             return df

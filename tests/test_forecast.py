@@ -4,8 +4,10 @@ column fails the job before anything is written."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from courtside.plans.forecast import run_selection_forecast
+from courtside.plans.forecast import early_forecast, run_selection_forecast
+from courtside.plans.season import SeasonPlan
 from courtside.sources.tables import SchemaMismatch
 
 TABLES = ["cleaned_game_logs", "player_segment_totals", "team_segment_totals",
@@ -40,3 +42,15 @@ def test_missing_column_fails_before_writing(spark, small, tmp_path):
     with pytest.raises(SchemaMismatch, match="PTS"):
         run_selection_forecast(spark, str(broken), str(out))
     assert not out.exists()
+
+
+def test_earlier_forecasts_know_fewer_games(spark, small):
+    plan = SeasonPlan.from_path(spark, small)
+    games = lambda weeks: plan.before_break(weeks).player_totals.agg(F.sum("GP")).first()[0]
+    assert games(0) == plan.player_totals.agg(F.sum("GP")).first()[0] > games(8) > 0
+    late = plan.before_break(0).clean_logs.join(plan.feeds.season_segments.withColumnRenamed("season", "SEASON"), "SEASON")
+    assert late.where("GAME_DATE > last_pre_break_date").isEmpty()
+    found = early_forecast(plan, (0, 8)).collect()
+    assert {r.weeks_before for r in found} == {0, 8} and {r.PRED_AS for r in found} <= {0.0, 1.0}
+    assert len({(r.weeks_before, r.PLAYER_NAME) for r in found}) == len(found)
+    assert early_forecast(plan, (40,)).isEmpty()
