@@ -192,14 +192,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members (``key``, ``node``, ``component``) of the keys that still join
-    different components; of keys with the same members, one."""
+    different components, with the number of blocks to deal each key over.
+
+    A large component lies under many keys, which share most of their members. Keys
+    in which the same component is the largest become one, so that two members meet
+    once, unless the keys hold fewer pairs on their own. No pair of a key is lost."""
     placed = materialize(members.select("key", "node").join(components, "node", "left")
                          .select("key", "node", F.coalesce("component", "node").alias("component")), "placed-members")
-    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-                                       F.bit_xor(F.xxhash64("node")).alias("together"))
-             .where("low < high").groupBy("low", "high", "n", "together").agg(F.min("key").alias("open"))
-             .select("open", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    return materialize(placed.join(split, placed["key"] == split["open"]).select("key", "node", "component", "blocks"), "open-members")
+    split = (placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("together"))
+             .groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("n"),
+                                 F.bit_xor("together").alias("together"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+             .where("low < high").groupBy("low", "high", "n", "together", "largest").agg(F.min("key").alias("open")))
+    apart = materialize(placed.join(split, placed["key"] == split["open"]).select("key", "node", "component", "largest", "n"), "split-keys")
+    # Each member brings its key's size, so the sum is that of the squared sizes.
+    once = apart.groupBy("largest", "node", "component").agg(F.sum("n").alias("n"))
+    fewer = materialize(once.groupBy("largest").agg(F.count("*").alias("together"), F.sum("n").alias("pairs"))
+                        .where(F.col("together").cast("double") * F.col("together") <= F.col("pairs")).select("largest", "together"), "joined-keys")
+    return materialize(
+        once.join(fewer, "largest").select(F.col("largest").alias("key"), "node", "component", F.ceil(F.col("together") / BLOCK).alias("blocks"))
+        .unionAll(apart.join(fewer, "largest", "left_anti").select("key", "node", "component", F.ceil(F.col("n") / BLOCK).alias("blocks"))),
+        "open-members")
 
 
 def pairs_between_components(members: DataFrame, nodes: DataFrame, percent: int, most: int) -> DataFrame:
