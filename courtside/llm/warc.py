@@ -39,8 +39,10 @@ def shared_fragments(pages: DataFrame, body_col: str) -> list[bytes]:
     fragment = F.explode(F.split(F.col(body_col), "(?<=>)"))
     counted = (pages.select(fragment.alias("fragment")).where(F.length("fragment").between(8, FRAGMENT_BYTES))
                .groupBy("fragment").agg(F.count("*").alias("n")).where("n > 1"))
-    top = counted.orderBy((F.col("n") * F.length("fragment")).desc(), "fragment").limit(4_000).collect()
-    return [row["fragment"].encode() for row in top]
+    best = [F.desc("saved"), "fragment"]
+    top = counted.select("fragment", (F.col("n") * F.length("fragment")).alias("saved")).orderBy(*best).limit(4_000)
+    # Stored before it is collected, as a collected limit sends the driver that many rows of every partition.
+    return [row["fragment"].encode() for row in materialize(top, "shared-fragments").orderBy(*best).collect()]
 
 
 def build_dictionary(fragments: list[bytes]) -> bytes:
