@@ -23,9 +23,9 @@ from courtside.operators.model import FEATURES, KEY
 Z = [f"z_{f}" for f in FEATURES]
 
 
-def standardize(rows: DataFrame, group: str = "SEASON_YEAR") -> DataFrame:
+def standardize(rows: DataFrame, group: str = "SEASON_YEAR", keep: tuple[str, ...] = ()) -> DataFrame:
     """z-scores of the twelve features within each season; 0 where a feature
-    does not vary."""
+    does not vary. ``keep`` names further columns that go along."""
     stats = rows.groupBy(group).agg(
         *[F.avg(f).alias(f"_m_{f}") for f in FEATURES],
         *[F.stddev_pop(f).alias(f"_s_{f}") for f in FEATURES])
@@ -35,7 +35,7 @@ def standardize(rows: DataFrame, group: str = "SEASON_YEAR") -> DataFrame:
         sd = F.col(f"_s_{f}")
         z.append(F.when(sd.isNull() | (sd == 0), F.lit(0.0))
                  .otherwise((F.col(f) - F.col(f"_m_{f}")) / sd).alias(f"z_{f}"))
-    return joined.select(*KEY, *z)
+    return joined.select(*KEY, *keep, *z)
 
 
 @dataclass

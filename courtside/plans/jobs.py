@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import box_scores, calendar, game_logs, labels, model, pca, quality, ratings
+from courtside.operators import box_scores, calendar, comparables, game_logs, labels, model, pca, quality, ratings
 from courtside.plans import forecast
 from courtside.plans.season import SeasonPlan
 from courtside.session import materialize, new_workspace
@@ -309,6 +309,12 @@ def selection_backtest(spark: SparkSession, root: str) -> DataFrame:
     return model.selection_backtest(model.model_features(_plan(spark, root).training))
 
 
+def comparable_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """The five most similar earlier player seasons of each held-out player."""
+    rows = model.model_features(_plan(spark, root).training)
+    return comparables.comparable_seasons(rows, max(model.HELD_OUT_YEARS))
+
+
 def defense_model_trial(spark: SparkSession, root: str) -> DataFrame:
     """The held-out season's predictions with and without defensive features."""
     p = _plan(spark, root)
