@@ -118,6 +118,13 @@ def test_backtest_holds_every_year_with_selections_out(spark):
     assert sum(r.tp for r in found.values()) > 0.5 * sum(r.n_selected for r in found.values())
 
 
+def test_backtest_result_keeps_no_forest(spark, capsys):
+    found = model.selection_backtest(spark.createDataFrame(_rows(200), SCHEMA), numTrees=2)
+    found.explain(True)
+    plan = capsys.readouterr().out
+    assert "parquet" in plan and "UDF" not in plan  # a forest predicts in a UDF that holds its trees
+
+
 def test_defensive_features_reach_only_the_second_forest(spark):
     # The label follows the defensive features alone, which the first forest can't see.
     rows = [(name, year, "T", float(i % 4 == 0), *[1.0] * len(FEATURES)) for i, (name, year, *_) in enumerate(_rows(200))]
