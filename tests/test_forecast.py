@@ -2,10 +2,12 @@
 column fails the job before anything is written."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators import model
 from courtside.plans.forecast import early_forecast, run_selection_forecast
 from courtside.plans.season import SeasonPlan
 from courtside.sources.tables import SchemaMismatch
@@ -54,3 +56,16 @@ def test_earlier_forecasts_know_fewer_games(spark, small):
     assert {r.weeks_before for r in found} == {0, 8} and {r.PRED_AS for r in found} <= {0.0, 1.0}
     assert len({(r.weeks_before, r.PLAYER_NAME) for r in found}) == len(found)
     assert early_forecast(plan, (40,)).isEmpty()
+
+
+def test_forecasts_are_made_side_by_side(spark, small, monkeypatch):
+    together = threading.Barrier(2, timeout=240)  # passed only when two forests are due at once
+    fit = model.fit_forest
+
+    def fit_together(rows, *args, **settings):
+        together.wait()
+        return fit(rows, *args, numTrees=2, **settings)
+
+    monkeypatch.setattr(model, "fit_forest", fit_together)
+    found = early_forecast(SeasonPlan.from_path(spark, small), (0, 4))
+    assert {r.weeks_before for r in found.select("weeks_before").distinct().collect()} == {0, 4}
