@@ -74,11 +74,18 @@ def _typed(raw: Column, kind: str) -> Column:
 
 
 def _typed_rows(rows: Column, at: Column, fields: list[tuple[str, str]]) -> Column:
-    """The distinct entries of a result set as structs, fields found by header name."""
+    """The distinct entries of a result set as structs, fields found by header name.
+
+    Comparing arrays takes every pair of them. Entries with different hashes differ, so
+    only result sets in which a hash recurs are compared.
+    """
+    hashes = F.transform(rows, lambda row: F.xxhash64(row))
+    distinct = F.when(F.size(F.array_distinct(hashes)) == F.size(rows), rows).otherwise(F.array_distinct(rows))
+
     def entry(row: Column) -> Column:
         return F.struct(*[_typed(F.when(at[i] > 0, F.try_element_at(row, at[i])), kind).alias(name)
                           for i, (name, kind) in enumerate(fields)])
-    return F.transform(F.array_distinct(rows), entry)
+    return F.transform(distinct, entry)
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:

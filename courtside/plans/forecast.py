@@ -9,6 +9,7 @@ input rewrites identical tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -32,7 +33,7 @@ REPORT_SCHEMA = T.StructType([
 EARLY_FORECAST_SCHEMA = ("weeks_before int, PLAYER_NAME string, PLAYER_ID long, TEAM_ABBREVIATION string, GP long, PTS long, "
                          "PER double, WS double, AS double, PRED_AS double")
 
-SIDE_BY_SIDE = 3  # forecasts made at a time
+SIDE_BY_SIDE = 3  # forecasts, or tables of one forecast, made at a time
 
 
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -40,6 +41,14 @@ def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame | None]) -> list[DataFrame | None]:
+    """The results of steps that don't need each other; one's tasks fill the cores that
+    another leaves free."""
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def run_selection_forecast(spark: SparkSession, root: str, out_root: str,
                            held_out=model.HELD_OUT_YEARS) -> DataFrame:
     """Run every step and return the held-out season's report (also written as
@@ -48,16 +57,27 @@ def run_selection_forecast(spark: SparkSession, root: str, out_root: str,
     feeds = Feeds(spark, root)
     feeds.check_all()
 
-    clean = _stored(spark, game_logs.clean_game_logs(feeds.game_logs), f"{out}/cleaned_game_logs")
-
     store = BoxScoreStore(spark, f"{out}/box_scores")
-    store.load(feeds.box_score_responses, batch_id=1)
-    player_box, team_box = store.player_rows(), store.team_rows()
 
-    player_totals = _stored(spark, game_logs.player_segment_totals(
-        feeds.player_game_logs, feeds.season_segments), f"{out}/player_segment_totals")
-    team_totals = _stored(spark, game_logs.team_segment_totals(
-        feeds.game_logs, feeds.season_segments), f"{out}/team_segment_totals")
+    def labelled() -> DataFrame:
+        pages = feeds.selection_pages
+        found = _stored(spark, labels.selection_labels(
+            labels.roster_extract(pages), labels.note_link_extract(pages), feeds.name_aliases),
+            f"{out}/selection_labels")
+        write_csv(found.orderBy("Years", "Player"), f"{out}/selection_labels_csv")
+        return found
+
+    # These need only the feeds. Parsing the responses takes longest, so it starts first.
+    _, player_totals, clean, team_totals, selection = _side_by_side(
+        spark,
+        lambda: store.load(feeds.box_score_responses, batch_id=1),
+        lambda: _stored(spark, game_logs.player_segment_totals(
+            feeds.player_game_logs, feeds.season_segments), f"{out}/player_segment_totals"),
+        lambda: _stored(spark, game_logs.clean_game_logs(feeds.game_logs), f"{out}/cleaned_game_logs"),
+        lambda: _stored(spark, game_logs.team_segment_totals(
+            feeds.game_logs, feeds.season_segments), f"{out}/team_segment_totals"),
+        labelled)
+    player_box, team_box = store.player_rows(), store.team_rows()
 
     with_season = box_scores_with_season(player_box, clean)
     team_ctx = ratings.team_context(team_box, clean, team_totals)
@@ -68,11 +88,6 @@ def run_selection_forecast(spark: SparkSession, root: str, out_root: str,
         player_totals, features.player_season_rates(with_season), rated),
         f"{out}/final_player_stats")
 
-    pages = feeds.selection_pages
-    selection = _stored(spark, labels.selection_labels(
-        labels.roster_extract(pages), labels.note_link_extract(pages), feeds.name_aliases),
-        f"{out}/selection_labels")
-    write_csv(selection.orderBy("Years", "Player"), f"{out}/selection_labels_csv")
     training = _stored(spark, labels.training_table(feats, selection), f"{out}/training_data")
 
     rows = model.with_part(model.model_features(training), held_out)

@@ -7,10 +7,11 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.operators import model
+from courtside.operators import game_logs, model
 from courtside.plans.forecast import early_forecast, run_selection_forecast
 from courtside.plans.season import SeasonPlan
 from courtside.sources.tables import SchemaMismatch
+from courtside.streaming.box_scores import BoxScoreStore
 
 TABLES = ["cleaned_game_logs", "player_segment_totals", "team_segment_totals",
           "advanced_player_stats", "final_player_stats", "selection_labels", "training_data"]
@@ -69,3 +70,19 @@ def test_forecasts_are_made_side_by_side(spark, small, monkeypatch):
     monkeypatch.setattr(model, "fit_forest", fit_together)
     found = early_forecast(SeasonPlan.from_path(spark, small), (0, 4))
     assert {r.weeks_before for r in found.select("weeks_before").distinct().collect()} == {0, 4}
+
+
+def test_responses_load_beside_the_season_totals(spark, small, tmp_path, monkeypatch):
+    together = threading.Barrier(2, timeout=60)  # passed only when both steps are due at once
+
+    class Met(Exception):
+        pass
+
+    def meet(*args, **settings):
+        together.wait()
+        raise Met
+
+    monkeypatch.setattr(BoxScoreStore, "load", meet)
+    monkeypatch.setattr(game_logs, "player_segment_totals", meet)
+    with pytest.raises(Met):
+        run_selection_forecast(spark, small, str(tmp_path / "out"))
